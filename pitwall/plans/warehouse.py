@@ -59,6 +59,12 @@ CALCULATED_SCHEMA = (
 )
 
 
+FEED_STEPS = list(FEEDS)
+DIMENSION_STEPS = ["circuits", "races", "constructors", "drivers"]
+STANDINGS_STEPS = [*DIMENSION_STEPS, "results", "race_results", "standings"]
+CALCULATED_STEPS = [*DIMENSION_STEPS, "results", "calculated_race_results"]
+
+
 def delivery_dates(spark: SparkSession, feeds_dir: str) -> list[str]:
     """Distinct delivery dates across the dated feeds, oldest first (one small list)."""
     dates = None
@@ -148,7 +154,7 @@ class Warehouse:
     # Feed loads ----------------------------------------------------------------
 
     def load_dimension(self, feeds_dir: str, name: str, file_date: str,
-                       load_time: dt.datetime | None = None) -> StepResult:
+                       load_time: dt.datetime | None = None, count: bool = False) -> StepResult:
         """Replace a dimension whole with its state as of ``file_date``."""
         raw = read_feed(self.spark, feeds_dir, name)
         if name == "circuits":
@@ -160,13 +166,14 @@ class Warehouse:
         else:
             df = drivers_table(raw, self.data_source, load_time, up_to=file_date)
         write_table(df, self.path(name), FEEDS[name].partition_by, "overwrite")
-        stored = self.read(name).count()
+        stored = self.read(name).count() if count else None
         return StepResult(name, stored, stored)
 
-    def _collapse(self, name: str, raw: DataFrame) -> tuple[str, str | None]:
+    def _collapse(self, name: str, raw: DataFrame) -> tuple[str, str | None, int]:
         """Per key and delivery, one row; flag deliveries with differing rows.
 
-        Returns the staged folder and the first conflicting delivery, if any.
+        Returns the staged folder, the first conflicting delivery (if any) and
+        the number of staged rows, from one pass over the staged copy.
         Staging cuts the lineage: the check and the upsert both read it.
         """
         feed = FEEDS[name]
@@ -184,26 +191,30 @@ class Warehouse:
                             (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
         folder = f"{self.staging_root}/collapse-{name}-{uuid.uuid4().hex[:12]}"
         staged.write.mode("overwrite").parquet(folder)
-        bad = None
-        if name != "results":
-            bad = self.spark.read.parquet(folder).where("_conflict").agg(F.min("file_date")).first()[0]
-        return folder, bad
+        summary = self.spark.read.parquet(folder).agg(
+            F.min(F.when(F.col("_conflict"), F.col("file_date"))).alias("bad"),
+            F.count(F.lit(1)).alias("rows"),
+        ).first()
+        bad = summary["bad"] if name != "results" else None
+        return folder, bad, summary["rows"]
 
     def load_fact(self, feeds_dir: str, name: str, dates: list[str],
-                  load_time: dt.datetime | None = None) -> StepResult:
+                  load_time: dt.datetime | None = None, count: bool = False) -> StepResult:
         """Upsert the given deliveries of a fact feed, oldest first, into its stored table."""
         feed = FEEDS[name]
         keys, by = list(feed.keys), feed.partition_by
         raw = read_feed(self.spark, feeds_dir, name).where(F.col("file_date").isin(dates))
-        folder, bad = self._collapse(name, raw)
+        folder, bad, staged_rows = self._collapse(name, raw)
         staged = self.spark.read.parquet(folder).drop("_conflict")
         if bad is not None:
             staged = staged.where(F.col("file_date") < F.lit(bad))
         source = with_lineage(latest_per_key(staged, keys, ["file_date"]).select(
             *feed.processed_names, "file_date"), self.data_source, None, load_time,
             feed.lineage_order)
-        loaded = staged.count() if bad is None else None
-        if not self.exists(name):
+        loaded = staged_rows if bad is None else None
+        if staged_rows == 0:
+            pass
+        elif not self.exists(name):
             write_table(source, self.path(name), by, "overwrite")
         else:
             target = self.read(name)
@@ -216,7 +227,7 @@ class Warehouse:
                 f"{name}: delivery {bad} holds different rows for one key; "
                 f"deliveries before it were loaded, {bad} and later were not"
             )
-        return StepResult(name, loaded, self.read(name).count())
+        return StepResult(name, loaded, self.read(name).count() if count else None)
 
     # Presentation ---------------------------------------------------------------
 
@@ -329,23 +340,26 @@ class Warehouse:
 
     def apply_deliveries(self, feeds_dir: str, dates: list[str],
                          load_time: dt.datetime | None = None,
-                         feeds_only: bool = False) -> list[StepResult]:
-        """Apply pending deliveries (oldest first) through every step not yet recorded."""
+                         steps: list[str] | None = None, count: bool = False) -> list[StepResult]:
+        """Apply pending deliveries (oldest first) through every step not yet recorded.
+
+        ``steps`` limits the run to some steps (in their fixed order), e.g. the
+        eight feed loads only.
+        """
         dates = sorted(dates)
         if not dates:
             return []
         last = dates[-1]
         done = self.finished_steps()
         out: list[StepResult] = []
-        steps = self.STEPS[:8] if feeds_only else self.STEPS
-        for step in steps:
+        for step in [s for s in self.STEPS if steps is None or s in steps]:
             pending = [d for d in dates if (d, step) not in done]
             if not pending:
                 continue
             if step in ("circuits", "races", "constructors", "drivers"):
-                out.append(self.load_dimension(feeds_dir, step, last, load_time))
+                out.append(self.load_dimension(feeds_dir, step, last, load_time, count))
             elif step in FEEDS:
-                out.append(self.load_fact(feeds_dir, step, pending, load_time))
+                out.append(self.load_fact(feeds_dir, step, pending, load_time, count))
             elif step == "race_results":
                 self.refresh_race_results(self.touched_seasons(feeds_dir, pending), load_time)
             elif step == "standings":
@@ -391,12 +405,6 @@ def _fresh(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_run_folder(spark, "warehouse"))
 
 
-def _load_all(spark: SparkSession, feeds_dir: str, feeds_only: bool = True) -> Warehouse:
-    wh = _fresh(spark)
-    wh.apply_deliveries(feeds_dir, delivery_dates(spark, feeds_dir), feeds_only=feeds_only)
-    return wh
-
-
 def ingest_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """Load every delivery of one feed into a fresh processed table and read it back."""
     wh = _fresh(spark)
@@ -446,8 +454,8 @@ def ingest_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = _fresh(spark)
     dates = delivery_dates(spark, feeds_dir)
     newest = read_feed(spark, feeds_dir, "results").agg(F.max("file_date")).first()[0]
-    wh.apply_deliveries(feeds_dir, [d for d in dates if d < newest], feeds_only=True)
-    steps = wh.apply_deliveries(feeds_dir, [newest], feeds_only=True)
+    wh.apply_deliveries(feeds_dir, [d for d in dates if d < newest], steps=FEED_STEPS)
+    steps = wh.apply_deliveries(feeds_dir, [newest], steps=FEED_STEPS, count=True)
     return spark.createDataFrame(
         [(s.feed, s.rows_loaded, s.rows_stored) for s in steps],
         "feed string, rows_loaded bigint, rows_stored bigint",
@@ -480,3 +488,25 @@ def load_delivery(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh.apply_deliveries(feeds_dir, dates[:-1])
     return wh.load_delivery(feeds_dir, dates[-1], dates)
 
+
+
+def _presentation(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+    steps = STANDINGS_STEPS if table != "calculated_race_results" else CALCULATED_STEPS
+    wh = _fresh(spark)
+    wh.apply_deliveries(feeds_dir, delivery_dates(spark, feeds_dir), steps=steps)
+    return wh.read(table)
+
+
+def refresh_driver_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored driver standings after refreshing the touched seasons delivery by delivery."""
+    return _presentation(spark, feeds_dir, "driver_standings")
+
+
+def refresh_constructor_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored constructor standings after refreshing the touched seasons per delivery."""
+    return _presentation(spark, feeds_dir, "constructor_standings")
+
+
+def calculated_results_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The calculated scores table after merging every delivery's top-ten finishes."""
+    return _presentation(spark, feeds_dir, "calculated_race_results")

@@ -74,7 +74,7 @@ def overwrite_partitions(spark: SparkSession, next_state: DataFrame, path: str,
     """
     staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
     write_table(next_state, staging, by, "overwrite")
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(next_state.schema).parquet(staging)
     (
         partition_column_last(staged, by).repartition(by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)

@@ -201,9 +201,19 @@ class Warehouse:
     def load_fact(self, feeds_dir: str, name: str, dates: list[str],
                   load_time: dt.datetime | None = None, count: bool = False) -> StepResult:
         """Upsert the given deliveries of a fact feed, oldest first, into its stored table."""
+        raw = read_feed(self.spark, feeds_dir, name).where(F.col("file_date").isin(dates))
+        return self.upsert_fact(name, raw, load_time, count)
+
+    def upsert_fact(self, name: str, raw: DataFrame, load_time: dt.datetime | None = None,
+                    count: bool = False, newer_only: bool = False) -> StepResult:
+        """Upsert raw delivery rows (any number of deliveries) into a fact table.
+
+        With ``newer_only`` a stored row is replaced only by a row from the same
+        or a later delivery, which makes the upsert independent of the order in
+        which deliveries arrive and safe to repeat (used by the streaming loads).
+        """
         feed = FEEDS[name]
         keys, by = list(feed.keys), feed.partition_by
-        raw = read_feed(self.spark, feeds_dir, name).where(F.col("file_date").isin(dates))
         folder, bad, staged_rows = self._collapse(name, raw)
         staged = self.spark.read.parquet(folder).drop("_conflict")
         if bad is not None:
@@ -220,6 +230,11 @@ class Warehouse:
             target = self.read(name)
             touched = source.select(by).distinct()
             affected = target.join(touched, by, "left_semi")
+            if newer_only:
+                stale = source.alias("s").join(
+                    affected.select(*keys, F.col("file_date").alias("_stored")), keys
+                ).where(F.col("file_date") < F.col("_stored")).select(*keys)
+                source = source.join(stale, keys, "left_anti")
             overwrite_partitions(self.spark, upsert_all(affected, source, keys), self.path(name),
                                  by, self.staging_root)
         if bad is not None:

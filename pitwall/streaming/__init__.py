@@ -1,0 +1 @@
+"""Streaming loads of delivered files into the stored tables."""

@@ -92,6 +92,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_source = data_source
+        self._listed: dict[str, DataFrame] = {}
 
     # Layout --------------------------------------------------------------
 
@@ -111,9 +112,20 @@ class Warehouse:
         return table_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        """A stored table with its columns in their published order."""
-        df = self.spark.read.parquet(self.path(table))
-        return df.select(*self.columns(table, df))
+        """A stored table with its columns in their published order.
+
+        The file listing of a table is kept until the table is written again,
+        so repeated reads in one load do not list thousands of partition
+        folders again.
+        """
+        if table not in self._listed:
+            df = self.spark.read.parquet(self.path(table))
+            self._listed[table] = df.select(*self.columns(table, df))
+        return self._listed[table]
+
+    def written(self, table: str) -> None:
+        """Forget a table's file listing after it was rewritten."""
+        self._listed.pop(table, None)
 
     def columns(self, table: str, df: DataFrame) -> list[str]:
         if table in FEEDS:
@@ -166,6 +178,7 @@ class Warehouse:
         else:
             df = drivers_table(raw, self.data_source, load_time, up_to=file_date)
         write_table(df, self.path(name), FEEDS[name].partition_by, "overwrite")
+        self.written(name)
         stored = self.read(name).count() if count else None
         return StepResult(name, stored, stored)
 
@@ -218,6 +231,7 @@ class Warehouse:
         staged = self.spark.read.parquet(folder).drop("_conflict")
         if bad is not None:
             staged = staged.where(F.col("file_date") < F.lit(bad))
+            staged_rows = staged.count()
         source = with_lineage(latest_per_key(staged, keys, ["file_date"]).select(
             *feed.processed_names, "file_date"), self.data_source, None, load_time,
             feed.lineage_order)
@@ -237,6 +251,7 @@ class Warehouse:
                 source = source.join(stale, keys, "left_anti")
             overwrite_partitions(self.spark, upsert_all(affected, source, keys), self.path(name),
                                  by, self.staging_root)
+        self.written(name)
         if bad is not None:
             raise ConflictingRowsError(
                 f"{name}: delivery {bad} holds different rows for one key; "
@@ -253,7 +268,8 @@ class Warehouse:
         when a driver re-delivered in them (new name, number or nationality)
         raced in it. Small: one row per season.
         """
-        results = self.read("results")
+        results = read_feed(self.spark, feeds_dir, "results").select(
+            F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "file_date")
         races = self.read("races").select("race_id", "race_year")
         by_results = results.where(F.col("file_date").isin(dates)).select("race_id")
         changed = read_feed(self.spark, feeds_dir, "drivers").where(
@@ -264,10 +280,12 @@ class Warehouse:
     def _replace_seasons(self, table: str, rows: DataFrame) -> None:
         if not self.exists(table):
             write_table(rows, self.path(table), "race_year", "overwrite")
+            self.written(table)
             return
         # A touched season always keeps at least the rows that touched it, so
         # every touched partition is rewritten by the dynamic overwrite.
         overwrite_partitions(self.spark, rows, self.path(table), "race_year", self.staging_root)
+        self.written(table)
 
     def refresh_race_results(self, seasons: DataFrame, created: dt.datetime | None = None) -> None:
         """Rebuild the wide results of the touched seasons from the processed tables."""
@@ -347,6 +365,7 @@ class Warehouse:
         staging = f"{self.staging_root}/calculated-{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").parquet(staging)
         self.spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        self.written("calculated_race_results")
 
     # Whole deliveries -------------------------------------------------------------
 

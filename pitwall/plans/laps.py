@@ -139,11 +139,11 @@ def driver_career_stats(results: DataFrame, races: DataFrame) -> DataFrame:
 def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Championship table after every race date of every season.
 
-    For each (season, date) every driver who has scored a result by then gets a
-    row, so the output is drivers x dates per season by definition. It is built
-    by an equi-join on season with a date bound, then a running sum per
-    driver and season (a window bounded by one driver's season) and a rank per
-    (season, date).
+    For each (season, date) every driver who has a result by then gets a row,
+    so the output is drivers x dates per season by definition. It is built by
+    joining each driver's season to that season's race dates from their first
+    result on, then a running sum per driver and season (a window over at most
+    one season's dates) and a rank per (season, date).
     """
     dated = results.join(races.select("race_id", "race_year", F.col("date").alias("race_date")),
                          "race_id")
@@ -151,8 +151,11 @@ def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
         F.sum(F.col("points").cast("double")).alias("scored")
     )
     first_seen = per_date.groupBy("race_year", "driver_id").agg(F.min("race_date").alias("_from"))
-    season_dates = dated.select("race_year", "race_date").distinct()
-    grid = season_dates.join(first_seen, "race_year").where(F.col("race_date") >= F.col("_from"))
+    # At most one row per calendar day of each season (about 27,000 for 75
+    # seasons, whatever the data size), so broadcasting it is safe and keeps the
+    # 75-key season join from funnelling each season through one task.
+    season_dates = F.broadcast(dated.select("race_year", "race_date").distinct())
+    grid = first_seen.join(season_dates, "race_year").where(F.col("race_date") >= F.col("_from"))
     filled = grid.select("race_year", "race_date", "driver_id").join(
         per_date, ["race_year", "race_date", "driver_id"], "left"
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import flag_when, load_time_literal, position_points
 from pitwall.plans.processed import Processed
+from pitwall.session import new_run_folder
+from pitwall.sources.tables import store
 
 RACE_RESULTS_COLUMNS = [
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -111,23 +113,35 @@ def _race_results(p: Processed) -> DataFrame:
 
 
 def race_results_report(spark, feeds_dir: str) -> DataFrame:
-    """Wide race results over the processed state of every delivery."""
-    return _race_results(Processed(spark, feeds_dir))
+    """Wide race results over every delivery, stored partitioned by season."""
+    wide = _race_results(Processed(spark, feeds_dir))
+    return store(spark, wide, new_run_folder(spark, "race_results"), "race_year")
 
 
 def driver_standings_report(spark, feeds_dir: str) -> DataFrame:
-    return driver_standings(_race_results(Processed(spark, feeds_dir)))
+    """Season driver standings, stored partitioned by season."""
+    table = driver_standings(_race_results(Processed(spark, feeds_dir)))
+    return store(spark, table, new_run_folder(spark, "driver_standings"), "race_year")
 
 
 def constructor_standings_report(spark, feeds_dir: str) -> DataFrame:
-    return constructor_standings(_race_results(Processed(spark, feeds_dir)))
+    """Season constructor standings, stored partitioned by season."""
+    table = constructor_standings(_race_results(Processed(spark, feeds_dir)))
+    return store(spark, table, new_run_folder(spark, "constructor_standings"), "race_year")
 
 
-def calculated_results_report(spark, feeds_dir: str) -> DataFrame:
+def calculated_results_frame(spark, feeds_dir: str) -> DataFrame:
+    """Top-ten finishes with the uniform score, as a DataFrame (nothing written)."""
     p = Processed(spark, feeds_dir)
     return calculated_results(p.results(), p.drivers(), p.constructors(), p.races())
 
 
+def calculated_results_report(spark, feeds_dir: str) -> DataFrame:
+    """Top-ten scores materialised as a new table; fails if the table exists."""
+    return store(spark, calculated_results_frame(spark, feeds_dir),
+                 new_run_folder(spark, "calculated_race_results"))
+
+
 def race_classification(race_results_df: DataFrame, race_year: int, race_name: str) -> DataFrame:
     """One race's rows (every race of that year with that name), highest points first."""
     return race_results_df.where(
@@ -159,4 +173,4 @@ def championship_margin(standings: DataFrame) -> DataFrame:
 
 
 def championship_margin_report(spark, feeds_dir: str) -> DataFrame:
-    return championship_margin(driver_standings_report(spark, feeds_dir))
+    return championship_margin(driver_standings(_race_results(Processed(spark, feeds_dir))))

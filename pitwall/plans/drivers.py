@@ -14,9 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.changes import ConflictingRowsError, conflicting_keys, latest_per_key
-from pitwall.operators.history import ExpiredVersionError, expire, spans, valid_at
+from pitwall.operators.changes import (
+    ConflictingRowsError,
+    conflicting_keys,
+    latest_per_key,
+    upsert_columns,
+)
+from pitwall.operators.history import ExpiredVersionError, TableHistory, expire, spans, valid_at
+from pitwall.session import new_run_folder
 from pitwall.sources.readers import read_feed
+from pitwall.sources.tables import store
 
 CONTENT = ["driver_ref", "number", "code", "forename", "surname", "dob", "nationality", "url"]
 HISTORY_COLUMNS = ["driver_id", "driver_ref", "number", "code", "forename", "surname", "dob",
@@ -134,6 +141,31 @@ def merge_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
+MERGE_TARGET_SCHEMA = ("driver_id bigint, dob date, forename string, surname string, "
+                       "created_date date, updated_date date")
+
+
+def merge_into(history: TableHistory, raw: DataFrame, dates: list[str]) -> None:
+    """Merge the given drivers deliveries, oldest first, each as one table version.
+
+    The typed target is created (version 0, empty) if missing. A delivery with
+    two different rows for one driver stops the run before it is merged.
+    """
+    spark = raw.sparkSession
+    if not history.exists():
+        history.start(spark.createDataFrame([], MERGE_TARGET_SCHEMA), "CREATE")
+    rows = flattened(raw).select("driver_id", "dob", "forename", "surname", "file_date") \
+        .where(F.col("file_date").isin(dates))
+    bad = conflicting_keys(rows, ["driver_id"], ["file_date"]).agg(F.min("file_date")).first()[0]
+    for d in sorted(dates):
+        if bad is not None and d >= bad:
+            raise ConflictingRowsError(f"drivers delivery {bad} holds different rows for one driver")
+        source = rows.where(F.col("file_date") == d).drop("file_date").dropDuplicates()
+        merged = upsert_columns(history.current(), source, ["driver_id"],
+                                ["dob", "forename", "surname"], F.to_date(F.lit(d)))
+        history.commit(merged, f"MERGE {d}")
+
+
 def merge_history(raw: DataFrame) -> DataFrame:
     """Versions of the merged driver table: one span per delivery that changed a row.
 
@@ -157,7 +189,11 @@ RETENTION_CUTOFF = "2023-01-01"
 
 
 def driver_history_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return driver_history(read_feed(spark, feeds_dir, "drivers")).select(*HISTORY_COLUMNS)
+    """Driver versions and the per-delivery log, both written as tables."""
+    built = DriverHistory.build(read_feed(spark, feeds_dir, "drivers"))
+    folder = new_run_folder(spark, "driver-history")
+    store(spark, built.loads, f"{folder}/loads")
+    return store(spark, built.rows, f"{folder}/rows").select(*HISTORY_COLUMNS)
 
 
 def drivers_as_of_report(spark: SparkSession, feeds_dir: str, at: str = AS_OF_DATE) -> DataFrame:
@@ -175,4 +211,9 @@ def expire_driver_history_report(spark: SparkSession, feeds_dir: str,
 
 
 def merge_driver_deliveries(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return merge_deliveries(read_feed(spark, feeds_dir, "drivers"))
+    """Merge every drivers delivery into a fresh typed table, one version per delivery."""
+    raw = read_feed(spark, feeds_dir, "drivers")
+    dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
+    history = TableHistory(spark, new_run_folder(spark, "driver-merges"), ["driver_id"])
+    merge_into(history, raw, dates)
+    return history.current()

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.processed import Processed
+from pitwall.plans.warehouse import Warehouse
+from pitwall.session import new_run_folder
 from pitwall.sources.readers import read_feed
+from pitwall.sources.tables import store
 
 
 def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
@@ -78,10 +81,21 @@ def delivery_row_counts(spark, feeds_dir: str) -> DataFrame:
 
 
 def orphan_results_report(spark, feeds_dir: str) -> DataFrame:
+    """Orphaned results, written to a quarantine table."""
     p = Processed(spark, feeds_dir)
-    return orphan_results(p.results(), p.races(), p.circuits(), p.drivers(), p.constructors())
+    orphans = orphan_results(p.results(), p.races(), p.circuits(), p.drivers(), p.constructors())
+    return store(spark, orphans, new_run_folder(spark, "quarantine-results"))
 
 
 def quarantine_lap_rows_report(spark, feeds_dir: str) -> DataFrame:
-    return quarantine_lap_rows(read_feed(spark, feeds_dir, "lap_times"))
+    """Bad raw lap rows go to a quarantine table; only good rows are loaded.
+
+    One scan of the feed feeds both outputs; the good rows are upserted into a
+    fresh processed lap times table like any delivery.
+    """
+    raw = read_feed(spark, feeds_dir, "lap_times")
+    bad = store(spark, quarantine_lap_rows(raw), new_run_folder(spark, "quarantine-laps"))
+    Warehouse(spark, new_run_folder(spark, "warehouse")).upsert_fact("lap_times",
+                                                                      usable_lap_rows(raw))
+    return bad
 

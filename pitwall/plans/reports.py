@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.plans.derived import calculated_results_report
+from pitwall.plans.derived import calculated_results_frame
 
 MIN_DRIVER_FINISHES = 50
 MIN_TEAM_FINISHES = 100
@@ -61,49 +61,49 @@ def top_by_year(calc: DataFrame, by: str, min_races: int, k: int) -> DataFrame:
 
 
 def dominant_drivers(spark, feeds_dir: str) -> DataFrame:
-    return dominant(calculated_results_report(spark, feeds_dir), "driver_name", MIN_DRIVER_FINISHES)
+    return dominant(calculated_results_frame(spark, feeds_dir), "driver_name", MIN_DRIVER_FINISHES)
 
 
 def dominant_drivers_2011_2020(spark, feeds_dir: str) -> DataFrame:
-    return dominant(calculated_results_report(spark, feeds_dir), "driver_name",
+    return dominant(calculated_results_frame(spark, feeds_dir), "driver_name",
                     MIN_DRIVER_FINISHES, 2011, 2020)
 
 
 def dominant_drivers_2001_2010(spark, feeds_dir: str) -> DataFrame:
-    return dominant(calculated_results_report(spark, feeds_dir), "driver_name",
+    return dominant(calculated_results_frame(spark, feeds_dir), "driver_name",
                     MIN_DRIVER_FINISHES, 2001, 2010)
 
 
 def dominant_teams(spark, feeds_dir: str) -> DataFrame:
-    return dominant(calculated_results_report(spark, feeds_dir), "team_name", MIN_TEAM_FINISHES)
+    return dominant(calculated_results_frame(spark, feeds_dir), "team_name", MIN_TEAM_FINISHES)
 
 
 def dominant_teams_2011_2020(spark, feeds_dir: str) -> DataFrame:
-    return dominant(calculated_results_report(spark, feeds_dir), "team_name",
+    return dominant(calculated_results_frame(spark, feeds_dir), "team_name",
                     MIN_TEAM_FINISHES, 2011, 2020)
 
 
 def dominant_teams_2001_2011(spark, feeds_dir: str) -> DataFrame:
-    # The earlier team era ends in 2011 and overlaps the next one, as published.
-    return dominant(calculated_results_report(spark, feeds_dir), "team_name",
+    # The earlier team era ends in 2011, so it overlaps the next one by a season.
+    return dominant(calculated_results_frame(spark, feeds_dir), "team_name",
                     MIN_TEAM_FINISHES, 2001, 2011)
 
 
 def ranked_drivers(spark, feeds_dir: str) -> DataFrame:
-    return ranked(calculated_results_report(spark, feeds_dir), "driver_name",
+    return ranked(calculated_results_frame(spark, feeds_dir), "driver_name",
                   MIN_DRIVER_FINISHES, "driver_rank")
 
 
 def ranked_teams(spark, feeds_dir: str) -> DataFrame:
-    return ranked(calculated_results_report(spark, feeds_dir), "team_name",
+    return ranked(calculated_results_frame(spark, feeds_dir), "team_name",
                   MIN_TEAM_FINISHES, "team_rank")
 
 
 def top_drivers_by_year(spark, feeds_dir: str) -> DataFrame:
-    return top_by_year(calculated_results_report(spark, feeds_dir), "driver_name",
+    return top_by_year(calculated_results_frame(spark, feeds_dir), "driver_name",
                        MIN_DRIVER_FINISHES, 10)
 
 
 def top_teams_by_year(spark, feeds_dir: str) -> DataFrame:
-    return top_by_year(calculated_results_report(spark, feeds_dir), "team_name",
+    return top_by_year(calculated_results_frame(spark, feeds_dir), "team_name",
                        MIN_TEAM_FINISHES, 5)

@@ -110,3 +110,11 @@ def create_table_as(spark: SparkSession, name: str, df: DataFrame, path: str) ->
     if path_exists(spark, path):
         raise FileExistsError(f"table {name} already exists at {path}")
     df.write.mode("error").parquet(path)
+
+
+def store(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a result as a new stored table (failing if one exists) and read it back."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"a table already exists at {path}")
+    write_table(df, path, partition_by, "error")
+    return spark.read.parquet(path).select(*df.columns)

@@ -42,7 +42,12 @@ from pitwall.plans.processed import (
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import DATED_FEEDS, FEEDS
 from pitwall.sources.readers import read_feed
-from pitwall.sources.tables import overwrite_partitions, table_exists, write_table
+from pitwall.sources.tables import (
+    overwrite_partitions,
+    register_location,
+    table_exists,
+    write_table,
+)
 
 PROCESSED_TABLES = list(FEEDS)
 PRESENTATION_TABLES = ["race_results", "driver_standings", "constructor_standings",
@@ -150,6 +155,30 @@ class Warehouse:
                 for t in PROCESSED_TABLES + PRESENTATION_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
+    def reset_catalog(self, processed_db: str = "f1_processed",
+                      presentation_db: str = "f1_presentation") -> None:
+        """Drop both catalog databases and create them again over this warehouse.
+
+        Every table in them is external (it names its location), so dropping a
+        database removes only catalog entries, never files.
+        """
+        for db, layer in ((processed_db, "processed"), (presentation_db, "presentation")):
+            self.spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+            self.spark.sql(f"CREATE DATABASE {db} LOCATION '{self.root}/{layer}'")
+
+    def register_catalog(self, processed_db: str = "f1_processed",
+                         presentation_db: str = "f1_presentation") -> None:
+        """Declare every stored table in its layer's database, partitions included."""
+        for table in PROCESSED_TABLES + PRESENTATION_TABLES:
+            if not self.exists(table):
+                continue
+            db = presentation_db if table in PRESENTATION_TABLES else processed_db
+            df = self.spark.read.parquet(self.path(table))
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            by = PRESENTATION_PARTITIONS.get(table) or (
+                FEEDS[table].partition_by if table in FEEDS else None)
+            register_location(self.spark, f"{db}.{table}", self.path(table), ddl, by)
+
     # Control table -----------------------------------------------------------
 
     def finished_steps(self) -> set[tuple[str, str]]:
@@ -511,7 +540,9 @@ def rebuild_layers(spark: SparkSession, feeds_dir: str, root: str | None = None)
     """
     wh = Warehouse(spark, f"{root.rstrip('/')}/rebuild-{uuid.uuid4().hex[:12]}") \
         if root else _fresh(spark)
+    wh.reset_catalog()
     wh.apply_deliveries(feeds_dir, delivery_dates(spark, feeds_dir))
+    wh.register_catalog()
     return wh.row_counts()
 
 

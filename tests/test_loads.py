@@ -66,3 +66,14 @@ def test_load_delivery_requires_earlier_deliveries_and_resumes(spark, tmp_path):
     assert counts["race_results"] == derived.race_results_report(spark, folder).count()
     standings = data_rows(wh.read("driver_standings"))
     assert standings == data_rows(derived.driver_standings_report(spark, folder))
+
+
+def test_rebuild_declares_both_layers_in_the_catalog(spark, tmp_path):
+    from pitwall.plans.warehouse import rebuild_layers
+
+    folder = data_dir("sf0.001")
+    counts = {r["table_name"]: r["row_count"]
+              for r in rebuild_layers(spark, folder, str(tmp_path)).collect()}
+    assert spark.table("f1_processed.results").count() == counts["results"]
+    assert spark.table("f1_presentation.driver_standings").count() == counts["driver_standings"]
+    assert counts["driver_standings"] == derived.driver_standings_report(spark, folder).count()

@@ -401,6 +401,55 @@ FROM (SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC
 WHERE rn = 1
 """
 
+RESULTS_HISTORY_SQL = """
+SELECT result_id, race_id, driver_id, position, points, valid_from,
+       lead(valid_from) OVER (PARTITION BY result_id, race_id ORDER BY valid_from) AS valid_to
+FROM (
+  SELECT *, lag(content) OVER (PARTITION BY result_id, race_id ORDER BY file_date) AS prev
+  FROM (
+    SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, points,
+           file_date AS valid_from, file_date,
+           {'d': driverId, 'c': constructorId, 'n': number, 'g': grid, 'p': position,
+            't': positionText, 'o': positionOrder, 'pt': points, 'l': laps, 'tm': "time",
+            'ms': milliseconds, 'fl': fastestLap, 'r': "rank", 'ft': fastestLapTime,
+            'fs': fastestLapSpeed} AS content
+    FROM (SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
+                                       ORDER BY resultId DESC) AS rn1 FROM results) d
+    WHERE rn1 = 1) a) b
+WHERE prev IS NULL OR prev IS DISTINCT FROM content
+"""
+
+INGEST_CIRCUITS_SQL = """
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
+       lat AS latitude, lng AS longitude, alt AS altitude
+FROM circuits
+"""
+
+INGEST_RACES_SQL = """
+SELECT race_id, race_year, "round", circuit_id, name, race_timestamp FROM p_races
+"""
+
+INGEST_CONSTRUCTORS_SQL = """
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality
+FROM constructors
+"""
+
+INGEST_DRIVERS_SQL = """
+SELECT driver_id, driver_ref, number, code, name, dob, nationality, file_date FROM p_drivers
+"""
+
+INGEST_RESULTS_SQL = "SELECT * FROM p_results"
+INGEST_PIT_STOPS_SQL = "SELECT * FROM p_pits"
+INGEST_LAP_TIMES_SQL = "SELECT * FROM p_laps"
+INGEST_QUALIFYING_SQL = "SELECT * FROM p_quali"
+
+RACE_CLASSIFICATION_SQL = """
+SELECT * FROM wide
+WHERE race_year = 2021
+  AND race_name = (SELECT arg_min(name, raceId) FROM races WHERE "year" = 2021)
+ORDER BY points DESC NULLS LAST
+"""
+
 # Queries whose SQL states their full result (no load-time stamps).
 FULL_RESULT_SQL = {
     "driver_standings": DRIVER_STANDINGS_SQL,
@@ -434,6 +483,7 @@ FULL_RESULT_SQL = {
     "delivery_row_counts": DELIVERY_ROW_COUNTS_SQL,
     "results_partitions": RESULTS_PARTITIONS_SQL,
     "results_as_of": RESULTS_AS_OF_SQL,
+    "results_history": RESULTS_HISTORY_SQL,
     "rescore_top_ten": RESCORE_TOP_TEN_SQL,
     "delete_low_finishes": DELETE_LOW_FINISHES_SQL,
     "restore_deleted_results": RESTORE_DELETED_RESULTS_SQL,
@@ -446,9 +496,19 @@ FULL_RESULT_SQL = {
     "refresh_constructor_standings": CONSTRUCTOR_STANDINGS_SQL,
 }
 
-# Queries whose SQL states every column but a load-time stamp.
+# Queries whose SQL states every column but load-time stamps and the caller's
+# data-source text.
 PARTIAL_RESULT_SQL = {
     "race_results": RACE_RESULTS_SQL,
+    "race_classification": RACE_CLASSIFICATION_SQL,
+    "ingest_circuits": INGEST_CIRCUITS_SQL,
+    "ingest_races": INGEST_RACES_SQL,
+    "ingest_constructors": INGEST_CONSTRUCTORS_SQL,
+    "ingest_drivers": INGEST_DRIVERS_SQL,
+    "ingest_results": INGEST_RESULTS_SQL,
+    "ingest_pit_stops": INGEST_PIT_STOPS_SQL,
+    "ingest_lap_times": INGEST_LAP_TIMES_SQL,
+    "ingest_qualifying": INGEST_QUALIFYING_SQL,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall.plans import derived, drivers, laps, quality, reports, result_versions, warehouse
-from pitwall.plans.duckdb_sql import FULL_RESULT_SQL, RACE_RESULTS_SQL, with_prelude
+from pitwall.plans.duckdb_sql import FULL_RESULT_SQL, PARTIAL_RESULT_SQL, with_prelude
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -41,6 +41,7 @@ JOBS = {
     "delivery_row_counts": quality.delivery_row_counts,
     "results_partitions": warehouse.results_partitions,
     "results_as_of": result_versions.results_as_of_report,
+    "results_history": result_versions.results_history_report,
     "rescore_top_ten": result_versions.rescore_top_ten_report,
     "delete_low_finishes": result_versions.delete_low_finishes_report,
     "restore_deleted_results": result_versions.restore_deleted_results_report,
@@ -60,8 +61,29 @@ def test_matches_duckdb(spark, name):
     assert_same_rows(JOBS[name](spark, folder), folder, with_prelude(FULL_RESULT_SQL[name]))
 
 
-def test_race_results_match_apart_from_build_time(spark):
+STAMPED = {
+    "race_results": derived.race_results_report,
+    "race_classification": derived.race_classification_report,
+    "ingest_circuits": warehouse.ingest_circuits,
+    "ingest_races": warehouse.ingest_races,
+    "ingest_constructors": warehouse.ingest_constructors,
+    "ingest_drivers": warehouse.ingest_drivers,
+    "ingest_results": warehouse.ingest_results,
+    "ingest_pit_stops": warehouse.ingest_pit_stops,
+    "ingest_lap_times": warehouse.ingest_lap_times,
+    "ingest_qualifying": warehouse.ingest_qualifying,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STAMPED))
+def test_matches_duckdb_apart_from_stamps(spark, name):
     folder = data_dir("sf0.01")
-    df = derived.race_results_report(spark, folder)
-    assert df.columns[-1] == "created_date"
-    assert_same_rows(df.drop("created_date"), folder, with_prelude(RACE_RESULTS_SQL))
+    df = STAMPED[name](spark, folder)
+    assert "ingestion_date" in df.columns or "created_date" in df.columns
+    assert_same_rows(df, folder, with_prelude(PARTIAL_RESULT_SQL[name]))
+
+
+def test_classification_is_sorted_by_points(spark):
+    rows = derived.race_classification_report(spark, data_dir("sf0.01")).collect()
+    points = [r["points"] for r in rows]
+    assert rows and points == sorted(points, key=lambda p: (p is None, -(p or 0)))

@@ -4,6 +4,7 @@ from pitwall.functions.columns import (
     cast_to_schema,
     flag_when,
     full_name,
+    lap_time_ms,
     load_time_literal,
     position_points,
     start_timestamp,
@@ -14,6 +15,7 @@ __all__ = [
     "cast_to_schema",
     "flag_when",
     "full_name",
+    "lap_time_ms",
     "load_time_literal",
     "position_points",
     "start_timestamp",

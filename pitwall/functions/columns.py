@@ -39,6 +39,15 @@ def position_points(position: Column | str, base: int = 11) -> Column:
     return (F.lit(base) - position).cast("int")
 
 
+def lap_time_ms(text: Column | str) -> Column:
+    """A 'm:ss.mmm' lap time as milliseconds; empty text, null or other shapes give null."""
+    text = F.col(text) if isinstance(text, str) else text
+    pattern = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+    ok = text.rlike(pattern)
+    parts = [F.regexp_extract(text, pattern, i).cast("int") for i in (1, 2, 3)]
+    return F.when(ok, parts[0] * 60_000 + parts[1] * 1_000 + parts[2])
+
+
 def flag_when(condition: Column) -> Column:
     """True where the condition holds, otherwise null (so count() counts only hits)."""
     return F.when(condition, F.lit(True))

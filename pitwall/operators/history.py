@@ -113,6 +113,41 @@ class TableHistory:
             raise ExpiredVersionError(f"version {version} of {self.path} cannot be read")
         return valid_at(self.rows(), version).drop("valid_from", "valid_to")
 
+    def version_at(self, when: dt.datetime) -> int:
+        """The last version loaded at or before ``when``; fails if there is none."""
+        version = self.log().where(F.col("loaded_at") <= F.lit(when)).agg(F.max("version")).first()[0]
+        if version is None:
+            raise ExpiredVersionError(f"{self.path} has no version loaded by {when}")
+        return version
+
+    def as_of_time(self, when: dt.datetime) -> DataFrame:
+        """The table as it stood at a point in time."""
+        return self.as_of(self.version_at(when))
+
+    def expire(self, retain_hours: float, now: dt.datetime | None = None,
+               allow_short_retention: bool = False) -> int:
+        """Purge row versions superseded before the retention horizon.
+
+        The horizon is the version current ``retain_hours`` before ``now``.
+        Rows closed at or before it are dropped and earlier versions are marked
+        expired, so reading them fails instead of returning partial data.
+        Current rows always stay. Retention under 168 hours needs
+        ``allow_short_retention``.
+        """
+        if retain_hours < 168 and not allow_short_retention:
+            raise ValueError("retention under 168 hours needs allow_short_retention=True")
+        now = now or dt.datetime.now()
+        horizon = self.version_at(now - dt.timedelta(hours=retain_hours))
+        kept = expire(self.rows(), horizon)
+        log = self.log().withColumn("expired", F.col("expired") | (F.col("version") < horizon))
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        kept.write.mode("overwrite").parquet(f"{staging}/rows")
+        log.write.mode("overwrite").parquet(f"{staging}/log")
+        self.spark.read.parquet(f"{staging}/rows").write.mode("overwrite").parquet(self.rows_path)
+        self.spark.read.parquet(f"{staging}/log").write.mode("overwrite").parquet(self.log_path)
+        remove_own_folder(self.spark, staging)
+        return horizon
+
     def _write(self, rows: DataFrame, log_rows: list[tuple]) -> None:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
         rows.write.mode("overwrite").parquet(staging)

@@ -450,6 +450,27 @@ WHERE race_year = 2021
 ORDER BY points DESC NULLS LAST
 """
 
+QUALIFYING_GAP_TO_POLE_SQL = """
+SELECT race_id, driver_id, constructor_id, best_ms,
+       min(best_ms) OVER (PARTITION BY race_id) AS pole_ms,
+       best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms
+FROM (
+  SELECT race_id, driver_id, constructor_id,
+         CAST(least(
+           CASE WHEN regexp_full_match(q1, '[0-9]+:[0-9]{2}[.][0-9]{3}')
+                THEN CAST(split_part(q1, ':', 1) AS INTEGER) * 60000
+                     + CAST(replace(split_part(q1, ':', 2), '.', '') AS INTEGER) END,
+           CASE WHEN regexp_full_match(q2, '[0-9]+:[0-9]{2}[.][0-9]{3}')
+                THEN CAST(split_part(q2, ':', 1) AS INTEGER) * 60000
+                     + CAST(replace(split_part(q2, ':', 2), '.', '') AS INTEGER) END,
+           CASE WHEN regexp_full_match(q3, '[0-9]+:[0-9]{2}[.][0-9]{3}')
+                THEN CAST(split_part(q3, ':', 1) AS INTEGER) * 60000
+                     + CAST(replace(split_part(q3, ':', 2), '.', '') AS INTEGER) END)
+           AS INTEGER) AS best_ms
+  FROM p_quali) t
+WHERE best_ms IS NOT NULL
+"""
+
 # Queries whose SQL states their full result (no load-time stamps).
 FULL_RESULT_SQL = {
     "driver_standings": DRIVER_STANDINGS_SQL,
@@ -484,6 +505,7 @@ FULL_RESULT_SQL = {
     "results_partitions": RESULTS_PARTITIONS_SQL,
     "results_as_of": RESULTS_AS_OF_SQL,
     "results_history": RESULTS_HISTORY_SQL,
+    "qualifying_gap_to_pole": QUALIFYING_GAP_TO_POLE_SQL,
     "rescore_top_ten": RESCORE_TOP_TEN_SQL,
     "delete_low_finishes": DELETE_LOW_FINISHES_SQL,
     "restore_deleted_results": RESTORE_DELETED_RESULTS_SQL,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import lap_time_ms
 from pitwall.plans.processed import Processed
 
 
@@ -192,6 +193,21 @@ def teammate_qualifying_duels(qualifying: DataFrame, races: DataFrame) -> DataFr
     )
 
 
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each car's best qualifying lap and its gap to the pole lap of that race, in ms.
+
+    The best lap is the quickest of q1, q2 and q3 (text 'm:ss.mmm'; empty text
+    or a missing session is ignored). Cars with no timed lap are left out. The
+    pole lap is a per-race minimum, so the window stays within one race.
+    """
+    best = F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3"))
+    timed = qualifying.select("race_id", "driver_id", "constructor_id", best.alias("best_ms")) \
+        .where(F.col("best_ms").isNotNull())
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
+    return timed.withColumn("pole_ms", pole).withColumn(
+        "gap_ms", F.col("best_ms") - F.col("pole_ms"))
+
+
 def unclassified_rate_by_team(results: DataFrame, races: DataFrame) -> DataFrame:
     """Share of a team's entries per season that were not classified."""
     return results.join(races.select("race_id", "race_year"), "race_id").groupBy(
@@ -280,6 +296,10 @@ def teammate_qualifying_duels_report(spark, feeds_dir: str) -> DataFrame:
     return teammate_qualifying_duels(p.qualifying(), p.races())
 
 
+def qualifying_gap_to_pole_report(spark, feeds_dir: str) -> DataFrame:
+    return qualifying_gap_to_pole(Processed(spark, feeds_dir).qualifying())
+
+
 def unclassified_rate_by_team_report(spark, feeds_dir: str) -> DataFrame:
     p = Processed(spark, feeds_dir)
     return unclassified_rate_by_team(p.results(), p.races())

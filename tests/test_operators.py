@@ -129,3 +129,21 @@ def test_column_functions(spark):
     assert out[0]["ts"] == dt.datetime(2021, 3, 28, 15, 0, 0)
     assert [r["ts"] for r in out[1:]] == [None, None, None]
     assert [r["n"] for r in out] == ["Ann Lee", None, None, "C D"]
+
+
+def test_table_history_time_travel_and_retention(spark, tmp_path):
+    history = TableHistory(spark, str(tmp_path / "t"), ["k"])
+    history.start(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    history.commit(update_where(history.current(), F.col("k") == 1, {"v": F.lit("z")}), "UPDATE")
+    history.commit(delete_where(history.current(), F.col("k") == 2), "DELETE")
+    assert rows(history.as_of_time(dt.datetime.now()), "k", "v") == [(1, "z")]
+    with pytest.raises(ExpiredVersionError):
+        history.as_of_time(dt.datetime(2000, 1, 1))
+    with pytest.raises(ValueError):
+        history.expire(0)
+    horizon = history.expire(0, allow_short_retention=True)
+    assert horizon == 2
+    assert rows(history.rows(), "k", "v") == [(1, "z")]
+    with pytest.raises(ExpiredVersionError):
+        history.as_of(0)
+    assert rows(history.current(), "k", "v") == [(1, "z")]

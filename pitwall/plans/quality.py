@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.processed import Processed
-from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import read_feed
 from pitwall.sources.tables import store
@@ -88,14 +87,13 @@ def orphan_results_report(spark, feeds_dir: str) -> DataFrame:
 
 
 def quarantine_lap_rows_report(spark, feeds_dir: str) -> DataFrame:
-    """Bad raw lap rows go to a quarantine table; only good rows are loaded.
+    """Bad raw lap rows go to a quarantine table; only good rows go on to loading.
 
-    One scan of the feed feeds both outputs; the good rows are upserted into a
-    fresh processed lap times table like any delivery.
+    The good rows are written as a clean raw table (repeats kept, no key rules
+    yet), which is what the lap times load then reads.
     """
     raw = read_feed(spark, feeds_dir, "lap_times")
-    bad = store(spark, quarantine_lap_rows(raw), new_run_folder(spark, "quarantine-laps"))
-    Warehouse(spark, new_run_folder(spark, "warehouse")).upsert_fact("lap_times",
-                                                                      usable_lap_rows(raw))
+    folder = new_run_folder(spark, "lap-validation")
+    bad = store(spark, quarantine_lap_rows(raw), f"{folder}/quarantine")
+    store(spark, usable_lap_rows(raw), f"{folder}/usable")
     return bad
-

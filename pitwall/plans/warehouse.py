@@ -79,10 +79,6 @@ def delivery_dates(spark: SparkSession, feeds_dir: str) -> list[str]:
     return sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)
 
 
-def as_timestamp(file_date: str) -> dt.datetime:
-    return dt.datetime.strptime(file_date, "%Y-%m-%d")
-
-
 @dataclass
 class StepResult:
     feed: str

@@ -55,6 +55,8 @@ PRESENTATION_TABLES = ["race_results", "driver_standings", "constructor_standing
 PRESENTATION_PARTITIONS = {"race_results": "race_year", "driver_standings": "race_year",
                            "constructor_standings": "race_year"}
 
+PARTITION_TYPES = {"race_id": "bigint", "race_year": "int"}
+
 CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
                       "points", "calculated_points", "created_date", "updated_date"]
 CALCULATED_SCHEMA = (
@@ -121,7 +123,11 @@ class Warehouse:
         """
         if table not in self._listed:
             df = self.spark.read.parquet(self.path(table))
-            self._listed[table] = df.select(*self.columns(table, df))
+            # Partition values come back from folder names with an inferred
+            # type; give them their declared type again.
+            typed = [F.col(c).cast(PARTITION_TYPES[c]).alias(c) if c in PARTITION_TYPES else c
+                     for c in self.columns(table, df)]
+            self._listed[table] = df.select(*typed)
         return self._listed[table]
 
     def written(self, table: str) -> None:

@@ -15,13 +15,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder if unset."""
+    """The session's checkpoint directory, set to a fresh local folder if unset.
+
+    A local folder is only taken for a local-mode session; a cluster session
+    without ``spark.checkpoint.dir`` is an error, since executors on other
+    machines could not see a folder on the driver's disk.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="pitwall-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

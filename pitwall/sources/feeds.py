@@ -22,8 +22,8 @@ class Feed:
     partition_by: str | None = None
     mode: str = "replace"  # "replace" or "upsert"
     dated: bool = True
-    lineage: bool = True
     # Where the lineage columns sit: three feeds stamp the load time first.
+    # (Races keep no lineage columns at all; see ``races_table``.)
     lineage_order: tuple[str, ...] = ("data_source", "file_date", "ingestion_date")
 
     @property
@@ -67,7 +67,6 @@ RACES = Feed(
     keys=("race_id",),
     partition_by="race_year",
     dated=False,
-    lineage=False,
 )
 
 CONSTRUCTORS = Feed(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import lap_time_ms
 from pitwall.plans.processed import Processed
+from pitwall.session import shared_root
 
 
 def lap_time_stats(laps: DataFrame) -> DataFrame:
@@ -86,15 +87,19 @@ def pit_stop_median_by_season(stops: DataFrame, races: DataFrame) -> DataFrame:
 def circuit_lap_records(laps: DataFrame, races: DataFrame) -> DataFrame:
     """The fastest lap ever at each circuit, with every car that matched it.
 
-    The per-circuit minimum is a combinable aggregate, so the busiest circuit
-    does not load one task; the record rows are found by an equi-join on
-    (circuit, lap time) with that small table of minima.
+    A circuit record is also the fastest lap of its race, so the laps are first
+    cut down to each race's fastest (a window inside the race partitioning,
+    no exchange); only those few rows per race meet the races table and the
+    per-circuit minimum. The full lap table is never shuffled by circuit, so
+    the busiest circuit does not load one task.
     """
-    timed = laps.where(F.col("milliseconds").isNotNull()).select(
-        "race_id", "driver_id", "lap", "milliseconds"
-    ).join(races.select("race_id", "circuit_id"), "race_id")
-    records = timed.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return timed.join(records, ["circuit_id", "milliseconds"]).select(
+    shared_root(laps.sparkSession)
+    # About one row per race: materialised once in the shared checkpoint folder
+    # so both uses below read it instead of recomputing the lap table.
+    candidates = fastest_lap_per_race(laps).join(
+        races.select("race_id", "circuit_id"), "race_id").checkpoint(eager=True)
+    records = candidates.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
+    return candidates.join(records, ["circuit_id", "milliseconds"]).select(
         "circuit_id", "race_id", "driver_id", "lap", "milliseconds"
     )
 
@@ -148,14 +153,16 @@ def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """
     dated = results.join(races.select("race_id", "race_year", F.col("date").alias("race_date")),
                          "race_id")
+    shared_root(results.sparkSession)
+    # Read three times below; materialised once in the shared checkpoint folder.
     per_date = dated.groupBy("race_year", "race_date", "driver_id").agg(
         F.sum(F.col("points").cast("double")).alias("scored")
-    )
+    ).checkpoint(eager=True)
     first_seen = per_date.groupBy("race_year", "driver_id").agg(F.min("race_date").alias("_from"))
     # At most one row per calendar day of each season (about 27,000 for 75
     # seasons, whatever the data size), so broadcasting it is safe and keeps the
     # 75-key season join from funnelling each season through one task.
-    season_dates = F.broadcast(dated.select("race_year", "race_date").distinct())
+    season_dates = F.broadcast(per_date.select("race_year", "race_date").distinct())
     grid = first_seen.join(season_dates, "race_year").where(F.col("race_date") >= F.col("_from"))
     filled = grid.select("race_year", "race_date", "driver_id").join(
         per_date, ["race_year", "race_date", "driver_id"], "left"

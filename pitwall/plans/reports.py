@@ -47,15 +47,23 @@ def ranked(calc: DataFrame, by: str, min_races: int, rank_name: str) -> DataFram
 def top_by_year(calc: DataFrame, by: str, min_races: int, k: int) -> DataFrame:
     """Yearly figures for the groups ranked k or better overall (ties may add more).
 
-    The rank filter becomes a window group limit, so only the top rows are
-    ranked; the small top set then semi-joins the finishes.
+    Finishes are aggregated once per (year, group); the all-time figures are
+    sums of those yearly rows, so the finishes are read in one pass. The rank
+    filter becomes a window group limit over the groups that passed the
+    minimum, and the small top set semi-joins the yearly rows.
     """
-    kept = _stats(calc, [by]).where(F.col("total_races") >= min_races)
+    yearly = calc.groupBy("race_year", by).agg(
+        F.count(F.lit(1)).alias("total_races"),
+        F.sum("calculated_points").cast("bigint").alias("total_points"),
+    )
+    overall = yearly.groupBy(by).agg(
+        F.sum("total_races").alias("n"), F.sum("total_points").alias("pts")
+    ).where(F.col("n") >= min_races).withColumn("avg_points", F.col("pts") / F.col("n"))
     rank = F.rank().over(Window.orderBy(F.col("avg_points").desc_nulls_last()))
-    top = kept.withColumn("_rank", rank).where(F.col("_rank") <= k).where(F.col(by).isNotNull())
-    chosen = calc.join(top.select(by), by, "left_semi")
+    top = overall.withColumn("_rank", rank).where(F.col("_rank") <= k).where(F.col(by).isNotNull())
+    chosen = yearly.join(top.select(by), by, "left_semi")
     return (
-        _stats(chosen, ["race_year", by])
+        chosen.withColumn("avg_points", F.col("total_points") / F.col("total_races"))
         .orderBy(F.col("race_year").asc(), F.col("avg_points").desc_nulls_last())
     )
 

@@ -422,7 +422,10 @@ class Warehouse:
             if not pending:
                 continue
             if step in ("circuits", "races", "constructors", "drivers"):
-                out.append(self.load_dimension(feeds_dir, step, last, load_time, count))
+                # A dimension is never rolled back to an older state than one
+                # already loaded.
+                newest = max([last, *(d for d, s in done if s == step)])
+                out.append(self.load_dimension(feeds_dir, step, newest, load_time, count))
             elif step in FEEDS:
                 out.append(self.load_fact(feeds_dir, step, pending, load_time, count))
             elif step == "race_results":
@@ -515,11 +518,16 @@ def ingest_qualifying(spark, feeds_dir):
 
 
 def ingest_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Load the newest results delivery's eight feeds after every earlier delivery."""
+    """Load the eight feeds of the newest results delivery D and report row counts.
+
+    Every other delivery is loaded first, in date order. That includes a
+    feed's deliveries dated after D (late lap times arrive one delivery after
+    their race), so each stored table ends with the same keys as a full load.
+    """
     wh = _fresh(spark)
     dates = delivery_dates(spark, feeds_dir)
     newest = read_feed(spark, feeds_dir, "results").agg(F.max("file_date")).first()[0]
-    wh.apply_deliveries(feeds_dir, [d for d in dates if d < newest], steps=FEED_STEPS)
+    wh.apply_deliveries(feeds_dir, [d for d in dates if d != newest], steps=FEED_STEPS)
     steps = wh.apply_deliveries(feeds_dir, [newest], steps=FEED_STEPS, count=True)
     return spark.createDataFrame(
         [(s.feed, s.rows_loaded, s.rows_stored) for s in steps],

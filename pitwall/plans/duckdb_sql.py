@@ -450,6 +450,17 @@ WHERE race_year = 2021
 ORDER BY points DESC NULLS LAST
 """
 
+LAP_TIME_CONSISTENCY_SQL = """
+SELECT l.race_id, l.driver_id, CAST(count(*) AS BIGINT) AS laps, avg(l.milliseconds) AS mean_ms,
+       stddev_samp(l.milliseconds) AS stddev_ms
+FROM p_laps l
+WHERE l.milliseconds IS NOT NULL AND l.lap > 1
+  AND NOT EXISTS (SELECT 1 FROM p_pits p
+                  WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id
+                    AND (p.lap = l.lap OR p.lap + 1 = l.lap))
+GROUP BY l.race_id, l.driver_id
+"""
+
 QUALIFYING_GAP_TO_POLE_SQL = """
 SELECT race_id, driver_id, constructor_id, best_ms,
        min(best_ms) OVER (PARTITION BY race_id) AS pole_ms,
@@ -506,6 +517,7 @@ FULL_RESULT_SQL = {
     "results_as_of": RESULTS_AS_OF_SQL,
     "results_history": RESULTS_HISTORY_SQL,
     "qualifying_gap_to_pole": QUALIFYING_GAP_TO_POLE_SQL,
+    "lap_time_consistency": LAP_TIME_CONSISTENCY_SQL,
     "rescore_top_ten": RESCORE_TOP_TEN_SQL,
     "delete_low_finishes": DELETE_LOW_FINISHES_SQL,
     "restore_deleted_results": RESTORE_DELETED_RESULTS_SQL,

@@ -200,6 +200,27 @@ def teammate_qualifying_duels(qualifying: DataFrame, races: DataFrame) -> DataFr
     )
 
 
+def lap_time_consistency(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per race and car: mean and spread of representative lap times.
+
+    The opening lap, every lap on which the car pitted and the lap after it
+    (in-lap and out-lap) are left out, as are laps without a time. ``stddev_ms``
+    is the sample standard deviation (null with fewer than two laps). The pit
+    laps meet the lap table in an anti-join on (race, car, lap); both sides are
+    keyed by race, so neither hot drivers nor busy circuits concentrate work.
+    """
+    pit_laps = stops.select("race_id", "driver_id", "lap").union(
+        stops.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"))
+    ).distinct()
+    clean = laps.where(F.col("milliseconds").isNotNull() & (F.col("lap") > 1)).join(
+        pit_laps, ["race_id", "driver_id", "lap"], "left_anti")
+    return clean.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.avg("milliseconds").alias("mean_ms"),
+        F.stddev_samp("milliseconds").alias("stddev_ms"),
+    )
+
+
 def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     """Each car's best qualifying lap and its gap to the pole lap of that race, in ms.
 
@@ -303,6 +324,11 @@ def teammate_qualifying_duels_report(spark, feeds_dir: str) -> DataFrame:
     return teammate_qualifying_duels(p.qualifying(), p.races())
 
 
+def lap_time_consistency_report(spark, feeds_dir: str) -> DataFrame:
+    p = Processed(spark, feeds_dir)
+    return lap_time_consistency(p.lap_times(), p.pit_stops())
+
+
 def qualifying_gap_to_pole_report(spark, feeds_dir: str) -> DataFrame:
     return qualifying_gap_to_pole(Processed(spark, feeds_dir).qualifying())
 

@@ -43,6 +43,7 @@ JOBS = {
     "results_as_of": result_versions.results_as_of_report,
     "results_history": result_versions.results_history_report,
     "qualifying_gap_to_pole": laps.qualifying_gap_to_pole_report,
+    "lap_time_consistency": laps.lap_time_consistency_report,
     "rescore_top_ten": result_versions.rescore_top_ten_report,
     "delete_low_finishes": result_versions.delete_low_finishes_report,
     "restore_deleted_results": result_versions.restore_deleted_results_report,

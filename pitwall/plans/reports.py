@@ -63,7 +63,8 @@ def top_by_year(calc: DataFrame, by: str, min_races: int, k: int) -> DataFrame:
     top = overall.withColumn("_rank", rank).where(F.col("_rank") <= k).where(F.col(by).isNotNull())
     chosen = yearly.join(top.select(by), by, "left_semi")
     return (
-        chosen.withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+        chosen.select("race_year", by, "total_races", "total_points",
+                      (F.col("total_points") / F.col("total_races")).alias("avg_points"))
         .orderBy(F.col("race_year").asc(), F.col("avg_points").desc_nulls_last())
     )
 

@@ -40,6 +40,8 @@ def normalise(rows) -> list[tuple]:
 
 def assert_same_rows(spark_df, folder: str, sql: str, columns: list[str] | None = None) -> None:
     cols, expected = duckdb_rows(folder, sql)
+    shared = [c for c in spark_df.columns if c in cols]
+    assert shared == cols, f"columns {spark_df.columns} do not follow {cols}"
     columns = columns or cols
     got = spark_df.select(*columns).collect()
     if columns != cols:

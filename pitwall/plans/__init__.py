@@ -1,0 +1 @@
+"""Jobs over the racing feeds: processed state, stored layers, reports and checks."""

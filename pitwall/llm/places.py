@@ -13,14 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART_BYTES = 12 << 20
 FLUSH = 1 << 20
 
-PACKED = "part long, ids binary, counts binary, places binary, hashes binary"
-SCHEMA = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in ("ids", "counts", "places", "hashes"))])
+PACKED = "part long, ids binary, counts binary, places binary, hashes binary, settled boolean"
+SCHEMA = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in ("ids", "counts", "places", "hashes")), ("settled", pa.bool_())])
 
 
 def part_count(docs: DataFrame, text: str) -> int:
@@ -34,7 +35,7 @@ def home(id: Column, parts: int) -> Column:
     return F.pmod(id, F.lit(parts))
 
 
-def pack(part: np.ndarray, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def pack(part: np.ndarray, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None, settled: bool = False) -> Iterator[pa.RecordBatch]:
     """One row for each part; ids are stored once for each run of places."""
     if not len(part):
         return
@@ -50,15 +51,16 @@ def pack(part: np.ndarray, ids: np.ndarray, places: np.ndarray, hashes: np.ndarr
             "ids": ids[a:b][runs].tobytes(),
             "counts": np.diff(runs, append=b - a).astype(np.uint32).tobytes(),
             "places": places[a:b].tobytes(),
-            "hashes": hashes[a:b].tobytes() if hashes is not None else None,
+            "hashes": hashes[a:b].tobytes() if hashes is not None else b"",
+            "settled": settled,
         })
     yield pa.RecordBatch.from_pylist(rows, schema=SCHEMA)
 
 
-def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and word numbers of packed places."""
+def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, numbers and hashes (none if they were not sent) of packed places."""
     whole = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)
-    return np.repeat(whole("ids", np.int64), whole("counts", np.uint32)), whole("places", np.uint32).astype(np.int64)
+    return np.repeat(whole("ids", np.int64), whole("counts", np.uint32)), whole("places", np.uint32).astype(np.int64), whole("hashes", np.uint64)
 
 
 def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +78,8 @@ def _repeated(new: np.ndarray, later: bool) -> np.ndarray:
 class Sender:
     """Collects the windows of documents that come in order of their ids, and packs them."""
 
-    def __init__(self, parts: int, later: bool) -> None:
-        self.parts, self.later, self.kept, self.size = parts, later, [], 0
+    def __init__(self, parts: int, later: bool, hashed: bool = False) -> None:
+        self.parts, self.later, self.hashed, self.kept, self.size = parts, later, hashed, [], 0
 
     def add(self, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         self.kept.append((ids, places, hashes))
@@ -92,30 +94,29 @@ class Sender:
         self.kept, self.size = [], 0
         order, new = _groups(hashes)
         settled = np.sort(order[_repeated(new, self.later)])
-        yield from pack(ids[settled] % self.parts, ids[settled], places[settled])
+        yield from pack(ids[settled] % self.parts, ids[settled], places[settled], hashes[settled] if self.hashed else None, settled=True)
         first = np.sort(order[new])
         yield from pack((hashes[first] % np.uint64(self.parts)).astype(np.int64), ids[first], places[first], hashes[first])
 
 
-def repeated_places(sent: DataFrame, parts: int, later: bool) -> DataFrame:
+def repeated_places(sent: DataFrame, parts: int, later: bool, hashed: bool = False) -> DataFrame:
     """From packed windows to the packed places of those that stand elsewhere too.
 
-    With `later`, the first place of each window (smallest id, then word number)
-    is left out. The result is dealt by the documents' own parts.
+    With `later`, the first place of each window (smallest id, then number) is
+    left out; with `hashed`, the windows' hashes come along. Both must be as
+    the sender has them. The result is dealt by the documents' own parts.
     """
 
     def settle(rows: pa.Table) -> pa.Table:
-        known = rows.filter(rows["hashes"].is_null())
-        rows = rows.filter(rows["hashes"].is_valid())
-        ids, places = unpack(rows)
-        hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), dtype=np.uint64)
+        known = unpack(rows.filter(rows["settled"]))
+        ids, places, hashes = unpack(rows.filter(pc.invert(rows["settled"])))
         order, new = _groups(hashes)
         shared = order[_repeated(new, False)]
         if later:
             shared = shared[np.lexsort((places[shared], ids[shared], hashes[shared]))]
             shared = shared[~_groups(hashes[shared])[1]]
-        ids, places = (np.concatenate([a, b[shared]]) for a, b in zip(unpack(known), (ids, places)))
+        ids, places, hashes = (np.concatenate([a, b[shared]]) for a, b in zip(known, (ids, places, hashes)))
         order = np.argsort(ids, kind="stable")
-        return pa.Table.from_batches(pack(ids[order] % parts, ids[order], places[order]), SCHEMA)
+        return pa.Table.from_batches(pack(ids[order] % parts, ids[order], places[order], hashes[order] if hashed else None), SCHEMA)
 
     return sent.groupBy("part").applyInArrow(settle, PACKED)

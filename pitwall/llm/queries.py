@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.jaccard import jaccard_groups
 from pitwall.llm.licences import scan_licences
 from pitwall.llm.mixing import mix_sources, rotating_weights
 from pitwall.llm.repeated_passages import remove_repeated_passages
@@ -36,3 +37,8 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     spaced = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return jaccard_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=4, percent=85)

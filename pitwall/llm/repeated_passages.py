@@ -58,7 +58,7 @@ def _marks(shared: tuple[np.ndarray, np.ndarray], ids: np.ndarray, found: words.
 
 
 def _by_id(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, numbers = places.unpack(packed)
+    ids, numbers, _ = places.unpack(packed)
     order = np.argsort(ids, kind="stable")
     return ids[order], numbers[order]
 

@@ -27,6 +27,8 @@ from pitwall.session import shared_root
 FREQUENT = 1 << 20
 #: Prefixes are far smaller than texts, so fewer parts hold them.
 PREFIX_SHARE = 6
+#: Longs in a set's sketch.
+SKETCH = 16
 
 
 def shingle_sets(texts: pa.Array, size: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +110,8 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
             hashes, first = shingle_sets(chunk["text"], size)
             sums = [np.append(np.uint64(0), np.cumsum(h, dtype=np.uint64)) for h in (hashes, words.mix(hashes))]
             digests = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
-            yield pa.RecordBatch.from_arrays([chunk["id"], *map(pa.array, (np.diff(first), *digests))], ["id", "n", "x", "y"])
+            sketch = pa.ListArray.from_arrays(np.arange(len(chunk) + 1, dtype=np.int32) * SKETCH, _sketches(hashes, first).ravel().view(np.int64))
+            yield pa.RecordBatch.from_arrays([chunk["id"], *map(pa.array, (np.diff(first), *digests)), sketch], ["id", "n", "x", "y", "sketch"])
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = places.Sender(parts, later=False, hashed=True)
@@ -126,17 +129,19 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
             ids, place, hashes = places.unpack(batch)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(place)], ["region", "id", "place"])
 
-    sets = texts.mapInArrow(describe, "id long, n long, x long, y long").groupBy("id").agg(F.max(F.struct("n", "x", "y")).alias("s")).select("id", "s.*").checkpoint()
+    def compared(pairs: DataFrame) -> DataFrame:
+        return _compared(pairs, sets, texts, size, percent)
+
+    sets = texts.mapInArrow(describe, "id long, n long, x long, y long, sketch array<long>").groupBy("id").agg(F.max(F.struct("n", "x", "y", "sketch")).alias("s")).select("id", "s.*").checkpoint()
     alike = sets.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"))
     shared = places.repeated_places(texts.mapInArrow(prefixes, places.PACKED), parts, later=False, hashed=True)
     regions = shared.mapInArrow(members, "region long, id long, place long").join(alike.select(F.col("first").alias("id"), "n"), "id")
     pivots = regions.groupBy("region").agg(F.count("*").alias("together"), F.min("id").alias("pivot")).where("together > 1")
     regions = regions.join(pivots, "region").select("region", "pivot", "id", "n", "place").checkpoint()
 
-    known = _sets_of(texts, regions.select("id").distinct(), size).checkpoint()
     pivot = regions.where("id = pivot").alias("p")
     first = regions.where("id <> pivot").alias("m").join(pivot, "region").where(_fits("p", "m", percent))
-    first = _compared(first.select(F.col("m.pivot").alias("a"), F.col("m.id").alias("b")).distinct(), known).checkpoint()
+    first = compared(first.select(F.col("m.pivot").alias("a"), F.col("m.id").alias("b")).distinct()).checkpoint()
     near = 100 * F.col("common") >= percent * F.col("either")
     found = components(first.where(near).select("a", "b"))
 
@@ -148,7 +153,7 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     within = F.coalesce(F.abs(F.col("a.away") - F.col("b.away")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     second = left.alias("a").join(left.alias("b"), "region").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & _fits("a", "b", percent) & within)
     second = second.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = first.where(near).select("a", "b").unionByName(_compared(second, known).where(near).select("a", "b"))
+    links = first.where(near).select("a", "b").unionByName(compared(second).where(near).select("a", "b"))
 
     groups = components(links)
     named = alike.join(groups, alike["first"] == groups["id"], "left").select("n", "x", "y", F.coalesce("component", "first").alias("component"))
@@ -157,32 +162,44 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     return result.select(named_id("id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, named_id("component")).otherwise(named_id("id")).alias("component_id"))
 
 
-def _sets_of(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The shingles of some documents, packed and in order."""
+def _sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its shingles fall on each of 64 * SKETCH bits."""
+    bits = np.zeros((len(first) - 1, SKETCH), dtype=np.uint64)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    np.bitwise_xor.at(bits, (row, (hashes >> np.uint64(40)) % np.uint64(SKETCH)), np.uint64(1) << (hashes >> np.uint64(50) & np.uint64(63)))
+    return bits
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in words.chunks(batches):
-            hashes, first = shingle_sets(chunk["text"], size)
-            yield pa.RecordBatch.from_arrays([chunk["id"], pa.array([np.sort(hashes[a:b]).tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["id", "shingles"])
 
-    packed = texts.join(ids, "id", "left_semi").select("id", "text").mapInArrow(pack, "id long, shingles binary")
-    return packed.groupBy("id").agg(F.max_by("shingles", F.length("shingles")).alias("shingles"))
+def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) with the sizes of the intersection and the union of their sets.
 
+    Each bit in which two sketches differ takes a shingle that only one set has,
+    so pairs with too many of them are left out before any set is fetched.
+    """
+    side = lambda c: sets.select(F.col("id").alias(c), F.struct(F.col("id"), F.col("n"), F.col("x"), F.col("sketch")).alias(f"of_{c}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    differing = F.aggregate(F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    both = both.where((100 + percent) * differing <= (100 - percent) * (F.col("of_a.n") + F.col("of_b.n")))
+    sides = both.select("a", "b", F.explode(F.array(F.struct("of_a.id", "of_a.x"), F.struct("of_b.id", "of_b.x"))).alias("side")).select("a", "b", "side.*")
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the sizes of the intersection and the union of their sets."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in words.chunks(batches):
+            hashes, first = shingle_sets(chunk["text"], size)
+            through = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
+            meant = (through[first[1:]] - through[first[:-1]]).view(np.int64) == chunk["x"].to_numpy()
+            packed = pa.array([np.sort(hashes[a:b]).tobytes() for a, b in zip(first, first[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([chunk["a"], chunk["b"], chunk["id"], packed], ["a", "b", "id", "shingles"]).filter(pa.array(meant))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = []
-            for a, b in zip(batch["a_set"], batch["b_set"]):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                counts.append((common, len(both) - common))
+            for a, b in zip(batch["one"], batch["other"]):
+                merged = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b)]), kind="stable")
+                common = int((merged[1:] == merged[:-1]).sum())
+                counts.append((common, len(merged) - common))
             common, either = np.array(counts, dtype=np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common), pa.array(either)], ["a", "b", "common", "either"])
 
-    with_a = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
-    with_both = with_a.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
-    return with_both.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long, common long, either long")
+    packed = texts.join(sides, "id").select("a", "b", "id", "text", "x").mapInArrow(pack, "a long, b long, id long, shingles binary")
+    met = packed.groupBy("a", "b").agg(F.min_by("shingles", "id").alias("one"), F.max_by("shingles", "id").alias("other"))
+    return met.mapInArrow(compare, "a long, b long, common long, either long")

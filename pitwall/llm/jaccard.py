@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from pitwall.llm import places, words
 from pitwall.llm.components import components
 from pitwall.llm.rows import NO_ID
+from pitwall.llm.stored import stored
 from pitwall.session import shared_root
 
 #: At most so many shingles count as frequent, which bounds what every task gets to know.
 FREQUENT = 1 << 20
 #: Prefixes are far smaller than texts, so fewer parts hold them.
-PREFIX_SHARE = 6
-#: Longs in a set's sketch.
-SKETCH = 16
+PREFIX_SHARE = 2
 
 
 def shingle_sets(texts: pa.Array, size: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +68,7 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
         for chunk in words.chunks(batches):
             kept.append(shingle_sets(chunk["text"], size)[0])
             held += len(kept[-1])
-            if held > 4 * places.FLUSH:
+            if held > 2 * places.FLUSH:
                 yield told()
                 kept, held = [], 0
         if held:
@@ -110,8 +109,7 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
             hashes, first = shingle_sets(chunk["text"], size)
             sums = [np.append(np.uint64(0), np.cumsum(h, dtype=np.uint64)) for h in (hashes, words.mix(hashes))]
             digests = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
-            sketch = pa.ListArray.from_arrays(np.arange(len(chunk) + 1, dtype=np.int32) * SKETCH, _sketches(hashes, first).ravel().view(np.int64))
-            yield pa.RecordBatch.from_arrays([chunk["id"], *map(pa.array, (np.diff(first), *digests)), sketch], ["id", "n", "x", "y", "sketch"])
+            yield pa.RecordBatch.from_arrays([chunk["id"], *map(pa.array, (np.diff(first), *digests)), _sketches(hashes, first)], ["id", "n", "x", "y", "sketch"])
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = places.Sender(parts, later=False, hashed=True)
@@ -125,7 +123,7 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
             yield from sender.flush()
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 64) for b in batches for i in range(0, len(b), 64)):
             ids, place, hashes = places.unpack(batch)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(place)], ["region", "id", "place"])
 
@@ -162,12 +160,25 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     return result.select(named_id("id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, named_id("component")).otherwise(named_id("id")).alias("component_id"))
 
 
-def _sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set, whether an odd number of its shingles fall on each of 64 * SKETCH bits."""
-    bits = np.zeros((len(first) - 1, SKETCH), dtype=np.uint64)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    np.bitwise_xor.at(bits, (row, (hashes >> np.uint64(40)) % np.uint64(SKETCH)), np.uint64(1) << (hashes >> np.uint64(50) & np.uint64(63)))
-    return bits
+def _sketches(hashes: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """For each set, whether an odd number of its shingles fall on each of some bits, two or more for each shingle.
+
+    The number of longs is a power of two; folding a sketch in half gives that of half the size.
+    """
+    n = np.diff(first)
+    size = 1 << np.ceil(np.log2(np.maximum(n, 1) / 32 + 1)).astype(np.int64)
+    start = np.append(0, np.cumsum(size))
+    bits = np.zeros(start[-1], dtype=np.uint64)
+    at = np.repeat(start[:-1], n) + ((hashes >> np.uint64(20)).astype(np.int64) & np.repeat(size - 1, n))
+    np.bitwise_xor.at(bits, at, np.uint64(1) << (hashes >> np.uint64(8) & np.uint64(63)))
+    return pa.ListArray.from_arrays(start.astype(np.int32), bits.view(np.int64))
+
+
+def _folded(sketch: str, other: str) -> Column:
+    """A sketch at the size of the other, which may be half as large."""
+    half = F.size(other)
+    fold = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) == 2 * half, fold).otherwise(F.col(sketch))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -178,9 +189,10 @@ def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, pe
     """
     side = lambda c: sets.select(F.col("id").alias(c), F.struct(F.col("id"), F.col("n"), F.col("x"), F.col("sketch")).alias(f"of_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    differing = F.aggregate(F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    differing = F.aggregate(F.zip_with(_folded("of_a.sketch", "of_b.sketch"), _folded("of_b.sketch", "of_a.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
     both = both.where((100 + percent) * differing <= (100 - percent) * (F.col("of_a.n") + F.col("of_b.n")))
     sides = both.select("a", "b", F.explode(F.array(F.struct("of_a.id", "of_a.x"), F.struct("of_b.id", "of_b.x"))).alias("side")).select("a", "b", "side.*")
+    sides = stored(sides, "pairs")  # its size is known then, so Spark sends it to the texts if it is small
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in words.chunks(batches):

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.contamination import find_leaks
+from pitwall.llm.embeddings import link_embeddings
 from pitwall.llm.jaccard import jaccard_groups
 from pitwall.llm.licences import scan_licences
 from pitwall.llm.mixing import mix_sources, rotating_weights
+from pitwall.llm.quality import learn_quality, score_quality
 from pitwall.llm.repeated_passages import remove_repeated_passages
+from pitwall.llm.token_counts import count_tokens, load_pieces
+from pitwall.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def licences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,3 +47,34 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their runs of four words."""
     return jaccard_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=4, percent=85)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labels of four fifths of the ids."""
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = score_toxicity(docs, learn_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which embeddings have near duplicates, and which one of each group stays."""
+    return link_embeddings(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, and which."""
+    docs, benchmark = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and tokens of each document under a public vocabulary of 32,000 pieces."""
+    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), load_pieces())
+
+
+def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How good each document is, and whether it is kept."""
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    scored = score_quality(docs.select("doc_id", "text", "lang", "source"), learn_quality(docs, labels))
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))

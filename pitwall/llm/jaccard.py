@@ -68,7 +68,7 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
         for chunk in words.chunks(batches):
             kept.append(shingle_sets(chunk["text"], size)[0])
             held += len(kept[-1])
-            if held > 2 * places.FLUSH:
+            if held > places.FLUSH:
                 yield told()
                 kept, held = [], 0
         if held:
@@ -199,19 +199,10 @@ def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, pe
             hashes, first = shingle_sets(chunk["text"], size)
             through = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
             meant = (through[first[1:]] - through[first[:-1]]).view(np.int64) == chunk["x"].to_numpy()
-            packed = pa.array([np.sort(hashes[a:b]).tobytes() for a, b in zip(first, first[1:])], pa.binary())
+            packed = pa.ListArray.from_arrays(first.astype(np.int32), hashes.view(np.int64))
             yield pa.RecordBatch.from_arrays([chunk["a"], chunk["b"], chunk["id"], packed], ["a", "b", "id", "shingles"]).filter(pa.array(meant))
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = []
-            for a, b in zip(batch["one"], batch["other"]):
-                merged = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b)]), kind="stable")
-                common = int((merged[1:] == merged[:-1]).sum())
-                counts.append((common, len(merged) - common))
-            common, either = np.array(counts, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common), pa.array(either)], ["a", "b", "common", "either"])
-
-    packed = texts.join(sides, "id").select("a", "b", "id", "text", "x").mapInArrow(pack, "a long, b long, id long, shingles binary")
+    packed = texts.join(sides, "id").select("a", "b", "id", "text", "x").mapInArrow(pack, "a long, b long, id long, shingles array<long>")
     met = packed.groupBy("a", "b").agg(F.min_by("shingles", "id").alias("one"), F.max_by("shingles", "id").alias("other"))
-    return met.mapInArrow(compare, "a long, b long, common long, either long")
+    common = F.size(F.array_intersect("one", "other"))
+    return met.select("a", "b", common.alias("common"), (F.size("one") + F.size("other") - common).alias("either"))

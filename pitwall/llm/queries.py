@@ -10,6 +10,7 @@ from pitwall.llm.embeddings import link_embeddings
 from pitwall.llm.jaccard import jaccard_groups
 from pitwall.llm.licences import scan_licences
 from pitwall.llm.mixing import mix_sources, rotating_weights
+from pitwall.llm.page_text import extract_text, learn_layouts
 from pitwall.llm.quality import learn_quality, score_quality
 from pitwall.llm.repeated_passages import remove_repeated_passages
 from pitwall.llm.token_counts import count_tokens, load_pieces
@@ -78,3 +79,9 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = score_quality(docs.select("doc_id", "text", "lang", "source"), learn_quality(docs, labels))
     return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet"), learn_layouts())
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

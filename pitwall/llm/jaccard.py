@@ -24,8 +24,12 @@ from pitwall.llm.rows import NO_ID
 from pitwall.llm.stored import stored
 from pitwall.session import shared_root
 
-#: At most so many shingles count as frequent, which bounds what every task gets to know.
+#: A shingle is frequent if more than so many documents meet in its region, ...
+CROWD = 5
+#: ... and at most so many count, the largest first, which bounds what every task gets to know.
 FREQUENT = 1 << 20
+#: Documents to fetch are told apart from others by so many values of a hash, before they move.
+SLOTS = 1 << 20
 #: Prefixes are far smaller than texts, so fewer parts hold them.
 PREFIX_SHARE = 2
 
@@ -54,34 +58,6 @@ def shingle_sets(texts: pa.Array, size: int, frequent: np.ndarray | None = None)
     return hashes[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
-def _frequent(texts: DataFrame, size: int) -> np.ndarray:
-    """Shingles that stand in more than 1 / FREQUENT of all places, as far as they repeat within batches."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, held = [], 0
-
-        def told() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(kept), return_counts=True)
-            often = counts > 2
-            return pa.RecordBatch.from_arrays([pa.array(np.append(hashes[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)), pa.array(np.append(0 * counts[often], held))], ["shingle", "n", "total"])
-
-        for chunk in words.chunks(batches):
-            kept.append(shingle_sets(chunk["text"], size)[0])
-            held += len(kept[-1])
-            if held > places.FLUSH:
-                yield told()
-                kept, held = [], 0
-        if held:
-            yield told()
-
-    counts = texts.select("text").mapInArrow(count, "shingle long, n long, total long").groupBy("shingle").sum("n", "total").toDF("shingle", "n", "total")
-    shared_root(texts.sparkSession)
-    counts = counts.checkpoint()
-    total = counts.agg(F.sum("total")).first()[0] or 0
-    often = counts.where((F.col("n") > max(total // FREQUENT, 20)) & (F.col("shingle") != 0)).select("shingle").toPandas()
-    return np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
 def _fits(a: str, b: str, percent: int) -> Column:
     """Whether two members of a region can be close enough: by their sizes, and by what stands after the shared shingle."""
     size, place = (lambda c: F.col(f"{c}.n")), (lambda c: F.col(f"{c}.place"))
@@ -102,7 +78,6 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     """
     texts = docs.select(F.coalesce(docs[id].cast("long"), F.lit(NO_ID)).alias("id"), docs[text].cast("string").alias("text"))
     parts = places.part_count(docs, text) // PREFIX_SHARE | 1
-    frequent = _frequent(texts, size)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in words.chunks(batches):
@@ -111,29 +86,41 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
             digests = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
             yield pa.RecordBatch.from_arrays([chunk["id"], *map(pa.array, (np.diff(first), *digests)), _sketches(hashes, first)], ["id", "n", "x", "y", "sketch"])
 
-    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = places.Sender(parts, later=False, hashed=True)
-        for batch in batches:
-            for chunk in words.chunks([batch.take(np.argsort(batch["id"].to_numpy()))]):
-                hashes, first = shingle_sets(chunk["text"], size, frequent)
-                n = np.diff(first)
-                place = np.arange(len(hashes)) - np.repeat(first[:-1], n)
-                early = place <= np.repeat(n - -(-percent * n // 100), n)
-                yield from sender.add(np.repeat(chunk["id"].to_numpy(), n)[early], place[early], hashes[early])
-            yield from sender.flush()
+    def prefixes(frequent: np.ndarray | None):
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sender = places.Sender(parts, later=False, hashed=True)
+            for batch in batches:
+                for chunk in words.chunks([batch.take(np.argsort(batch["id"].to_numpy()))]):
+                    hashes, first = shingle_sets(chunk["text"], size, frequent)
+                    n = np.diff(first)
+                    place = np.arange(len(hashes)) - np.repeat(first[:-1], n)
+                    early = place <= np.repeat(n - -(-percent * n // 100), n)
+                    yield from sender.add(np.repeat(chunk["id"].to_numpy(), n)[early], place[early], hashes[early])
+                yield from sender.flush()
+
+        return send
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 64) for b in batches for i in range(0, len(b), 64)):
             ids, place, hashes = places.unpack(batch)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(place)], ["region", "id", "place"])
 
+    shared_root(docs.sparkSession)
+
     def compared(pairs: DataFrame) -> DataFrame:
         return _compared(pairs, sets, texts, size, percent)
 
     sets = texts.mapInArrow(describe, "id long, n long, x long, y long, sketch array<long>").groupBy("id").agg(F.max(F.struct("n", "x", "y", "sketch")).alias("s")).select("id", "s.*").checkpoint()
     alike = sets.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"))
-    shared = places.repeated_places(texts.mapInArrow(prefixes, places.PACKED), parts, later=False, hashed=True)
-    regions = shared.mapInArrow(members, "region long, id long, place long").join(alike.select(F.col("first").alias("id"), "n"), "id")
+
+    def regions_by(frequent: np.ndarray | None) -> DataFrame:
+        shared = places.repeated_places(texts.mapInArrow(prefixes(frequent), places.PACKED), parts, later=False, hashed=True)
+        return shared.mapInArrow(members, "region long, id long, place long")
+
+    # Regions in the order of the hashes show which shingles are frequent; those then come last.
+    crowded = regions_by(None).groupBy("region").count().where(F.col("count") > CROWD)
+    crowded = crowded.orderBy(F.desc("count"), "region").limit(FREQUENT).select("region").toPandas()
+    regions = regions_by(np.sort(crowded["region"].to_numpy(np.int64).view(np.uint64))).join(alike.select(F.col("first").alias("id"), "n"), "id")
     pivots = regions.groupBy("region").agg(F.count("*").alias("together"), F.min("id").alias("pivot")).where("together > 1")
     regions = regions.join(pivots, "region").select("region", "pivot", "id", "n", "place").checkpoint()
 
@@ -202,7 +189,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, pe
             packed = pa.ListArray.from_arrays(first.astype(np.int32), hashes.view(np.int64))
             yield pa.RecordBatch.from_arrays([chunk["a"], chunk["b"], chunk["id"], packed], ["a", "b", "id", "shingles"]).filter(pa.array(meant))
 
-    packed = texts.join(sides, "id").select("a", "b", "id", "text", "x").mapInArrow(pack, "a long, b long, id long, shingles array<long>")
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
+    wanted = texts.withColumn("slot", slot).join(F.broadcast(sides.select(slot).distinct()), "slot", "left_semi")
+    packed = wanted.join(sides, "id").select("a", "b", "id", "text", "x").mapInArrow(pack, "a long, b long, id long, shingles array<long>")
     met = packed.groupBy("a", "b").agg(F.min_by("shingles", "id").alias("one"), F.max_by("shingles", "id").alias("other"))
     common = F.size(F.array_intersect("one", "other"))
     return met.select("a", "b", common.alias("common"), (F.size("one") + F.size("other") - common).alias("either"))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from pitwall.llm.components import components
 from pitwall.llm.rows import NO_ID
@@ -129,8 +130,7 @@ def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
                 offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows["node"], rows["copies"], rows["vector"], pa.ListArray.from_arrays(offsets, leaf)], ["node", "copies", "vector", "leaves"])
 
-    kind = own.schema["vector"].dataType.simpleString()
-    indexed = nodes.select("node", "copies", "vector").mapInArrow(index, f"node long, copies long, vector {kind}, leaves array<long>")
+    indexed = nodes.select("node", "copies", "vector").mapInArrow(index, nodes.select("node", "copies", "vector").schema.add("leaves", ArrayType(LongType())))
     blocks = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = indexed.withColumn("leaf", F.explode("leaves")).join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vector"), "blocks"))
     met = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

@@ -132,7 +132,6 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     shared = places.repeated_places(own.select("id", "text").mapInArrow(anchors, places.PACKED), parts, later=False)
     sent = by_home.cogroup(shared.groupBy("part")).applyInArrow(around, places.PACKED)
     repeated = places.repeated_places(sent, parts, later=True)
-    kind = own.schema["rest"].dataType.simpleString()
-    result = f"id long, text string, rest {kind}, n_words long, n_removed long"
+    result = own.select("id", "text", "rest").schema.add("n_words", "long").add("n_removed", "long")
     done = by_home.cogroup(repeated.groupBy("part")).applyInArrow(cut, result)
     return rows.unwrap(done, docs, id, text, "n_words", "n_removed")

@@ -32,6 +32,8 @@ FREQUENT = 1 << 20
 SLOTS = 1 << 20
 #: Prefixes are far smaller than texts, so fewer parts hold them.
 PREFIX_SHARE = 2
+#: Longs of the sketch that every member of a region has; a set's own sketch is a multiple of it.
+BRIEF = 8
 
 
 def shingle_sets(texts: pa.Array, size: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -134,9 +136,10 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     apart = left.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     distance = first.select(F.col("a").alias("pivot"), F.col("b").alias("id"), (1 - F.col("common") / F.col("either")).alias("away"))
     left = left.join(apart.select("region"), "region").join(distance, ["pivot", "id"], "left")
-    left = left.withColumn("away", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away"))).checkpoint()
+    left = left.withColumn("away", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")))
+    left = left.join(sets.select("id", *_brief("sketch")), "id").checkpoint()
     within = F.coalesce(F.abs(F.col("a.away") - F.col("b.away")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    second = left.alias("a").join(left.alias("b"), "region").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & _fits("a", "b", percent) & within)
+    second = left.alias("a").join(left.alias("b"), "region").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & _fits("a", "b", percent) & within & _briefly_close("a", "b", percent))
     second = second.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(first.select("a", "b"), ["a", "b"], "left_anti")
     links = first.where(near).select("a", "b").unionByName(compared(second).where(near).select("a", "b"))
 
@@ -153,7 +156,7 @@ def _sketches(hashes: np.ndarray, first: np.ndarray) -> pa.ListArray:
     The number of longs is a power of two; folding a sketch in half gives that of half the size.
     """
     n = np.diff(first)
-    size = 1 << np.ceil(np.log2(np.maximum(n, 1) / 32 + 1)).astype(np.int64)
+    size = np.maximum(BRIEF, 1 << np.ceil(np.log2(np.maximum(n, 1) / 32 + 1)).astype(np.int64))
     start = np.append(0, np.cumsum(size))
     bits = np.zeros(start[-1], dtype=np.uint64)
     at = np.repeat(start[:-1], n) + ((hashes >> np.uint64(20)).astype(np.int64) & np.repeat(size - 1, n))
@@ -161,6 +164,19 @@ def _sketches(hashes: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(start.astype(np.int32), bits.view(np.int64))
 
 
+def _brief(sketch: str) -> list[Column]:
+    """A sketch folded to BRIEF longs, a column for each."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    fold = lambda i: F.aggregate(F.filter(sketch, lambda _, at: at % BRIEF == i), F.lit(0).cast("long"), xor)
+    return [fold(i).alias(f"sketch{i}") for i in range(BRIEF)]
+
+
+def _briefly_close(a: str, b: str, percent: int) -> Column:
+    """Whether the brief sketches of two members differ in no more bits than close sets may."""
+    bits = (F.bit_count(F.col(f"{a}.sketch{i}").bitwiseXOR(F.col(f"{b}.sketch{i}"))) for i in range(BRIEF))
+    return (100 + percent) * sum(bits, F.lit(0)) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _folded(sketch: str, other: str) -> Column:
     """A sketch at the size of the other, which may be half as large."""
     half = F.size(other)

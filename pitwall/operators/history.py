@@ -10,13 +10,12 @@ key's few versions.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.sources.tables import remove_own_folder, table_exists
+from pitwall.sources.tables import finish_replacements, replace_stored, table_exists
 
 
 class ExpiredVersionError(LookupError):
@@ -76,12 +75,20 @@ class TableHistory:
     expired``. Each commit compares the new state with the current one by key
     (a full outer join), closes rows that left or changed and opens rows that
     arrived or changed. Both tables are rewritten through a staging copy.
+
+    Opening a history finishes a rewrite that an earlier run left half done. If
+    a commit stopped before its log entry, repeat it: it gets the same version.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Iterable[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        finish_replacements(spark, self.staging_root)
+
+    @property
+    def staging_root(self) -> str:
+        return f"{self.path}/_staging"
 
     @property
     def rows_path(self) -> str:
@@ -140,30 +147,23 @@ class TableHistory:
         horizon = self.version_at(now - dt.timedelta(hours=retain_hours))
         kept = expire(self.rows(), horizon)
         log = self.log().withColumn("expired", F.col("expired") | (F.col("version") < horizon))
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        kept.write.mode("overwrite").parquet(f"{staging}/rows")
-        log.write.mode("overwrite").parquet(f"{staging}/log")
-        self.spark.read.parquet(f"{staging}/rows").write.mode("overwrite").parquet(self.rows_path)
-        self.spark.read.parquet(f"{staging}/log").write.mode("overwrite").parquet(self.log_path)
-        remove_own_folder(self.spark, staging)
+        # The log goes first: a stop in between leaves rows that nobody can read, not half a version.
+        replace_stored(self.spark, log, self.log_path, self.staging_root)
+        replace_stored(self.spark, kept, self.rows_path, self.staging_root)
         return horizon
 
-    def _write(self, rows: DataFrame, log_rows: list[tuple]) -> None:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.rows_path)
+    def _log(self, version: int, operation: str, added: int, removed: int, mode: str = "append") -> None:
         self.spark.createDataFrame(
-            log_rows,
+            [(version, dt.datetime.now(), operation, added, removed, False)],
             "version int, loaded_at timestamp, operation string, rows_added bigint, "
             "rows_removed bigint, expired boolean",
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
-        remove_own_folder(self.spark, staging)
+        ).coalesce(1).write.mode(mode).parquet(self.log_path)
 
     def start(self, df: DataFrame, operation: str = "CONVERT") -> int:
         """Record a plain table as version 0, rows unchanged."""
         rows = df.withColumn("valid_from", F.lit(0)).withColumn("valid_to", F.lit(None).cast("int"))
-        n = df.count()
-        self._write(rows, [(0, dt.datetime.now(), operation, n, 0, False)])
+        self._log(0, operation, df.count(), 0, "overwrite")
+        replace_stored(self.spark, rows, self.rows_path, self.staging_root)
         return 0
 
     def commit(self, new_state: DataFrame, operation: str) -> int:
@@ -185,18 +185,10 @@ class TableHistory:
         new = j.where(F.col("_new").isNotNull() & ~same).select(
             *self.keys, "_new.*", F.lit(v).alias("valid_from"), F.lit(None).cast("int").alias("valid_to"))
         nxt = closed.unionByName(kept).unionByName(gone).unionByName(new)
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        nxt.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        counts = staged.agg(
+        replace_stored(self.spark, nxt, self.rows_path, self.staging_root)
+        counts = self.rows().agg(
             F.count(F.when(F.col("valid_from") == v, True)).alias("added"),
             F.count(F.when(F.col("valid_to") == v, True)).alias("removed"),
         ).first()
-        staged.write.mode("overwrite").parquet(self.rows_path)
-        self.spark.createDataFrame(
-            [(v, dt.datetime.now(), operation, counts["added"], counts["removed"], False)],
-            "version int, loaded_at timestamp, operation string, rows_added bigint, "
-            "rows_removed bigint, expired boolean",
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
-        remove_own_folder(self.spark, staging)
+        self._log(v, operation, counts["added"], counts["removed"])
         return v

@@ -61,32 +61,34 @@ class DriverHistory:
     """Driver versions plus the delivery log that says which versions are readable."""
 
     rows: DataFrame
-    loads: DataFrame  # version int, file_date string, added, changed, unchanged, expired
+    loads: DataFrame  # version int, file_date string, added, changed, unchanged, expired, kept_from
 
     @classmethod
     def build(cls, raw: DataFrame) -> DriverHistory:
-        return cls(driver_history(raw), change_log(raw).withColumn("expired", F.lit(False)))
+        return cls(driver_history(raw), change_log(raw).withColumns(
+            {"expired": F.lit(False), "kept_from": F.lit(None).cast("string")}))
 
     def as_of(self, at: str) -> DataFrame:
         """Every driver as it stood after the last delivery on or before ``at``.
 
-        Fails if no readable delivery precedes ``at``, or the version current at
-        ``at`` was purged, rather than returning a partial table.
+        Fails if no delivery precedes ``at``, or ``at`` lies before the date from
+        which history was kept, rather than returning a partial table.
         """
-        last = self.loads.where(F.col("file_date") <= at).agg(
-            F.max_by("expired", "file_date").alias("expired"), F.max("file_date").alias("d")
-        ).first()
-        if last["d"] is None:
+        known = self.loads.agg(F.min("file_date").alias("first"), F.max("kept_from").alias("kept_from")).first()
+        if known["first"] is None or at < known["first"]:
             raise ExpiredVersionError(f"no drivers delivery on or before {at}")
-        if last["expired"]:
+        if known["kept_from"] is not None and at < known["kept_from"]:
             raise ExpiredVersionError(f"drivers history before {at} was purged")
         current = valid_at(self.rows, F.lit(at))
         seen = F.filter("seen", lambda d: d <= F.lit(at))
         return current.select(*HISTORY_COLUMNS[:-2], F.array_max(seen).alias("file_date"))
 
     def expire(self, cutoff: str) -> DriverHistory:
-        """Purge versions superseded on or before ``cutoff``; earlier loads become unreadable."""
-        loads = self.loads.withColumn("expired", F.col("expired") | (F.col("file_date") < cutoff))
+        """Purge versions superseded on or before ``cutoff``; dates before it become unreadable."""
+        loads = self.loads.withColumns({
+            "expired": F.col("expired") | (F.col("file_date") < cutoff),
+            "kept_from": F.greatest("kept_from", F.lit(cutoff)),
+        })
         return DriverHistory(expire(self.rows, F.lit(cutoff)), loads)
 
 
@@ -190,10 +192,14 @@ RETENTION_CUTOFF = "2023-01-01"
 
 def driver_history_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Driver versions and the per-delivery log, both written as tables."""
-    built = DriverHistory.build(read_feed(spark, feeds_dir, "drivers"))
+    return _stored(DriverHistory.build(read_feed(spark, feeds_dir, "drivers"))).rows.select(*HISTORY_COLUMNS)
+
+
+def _stored(history: DriverHistory) -> DriverHistory:
+    """The history written to a new folder and read from there."""
+    spark = history.rows.sparkSession
     folder = new_run_folder(spark, "driver-history")
-    store(spark, built.loads, f"{folder}/loads")
-    return store(spark, built.rows, f"{folder}/rows").select(*HISTORY_COLUMNS)
+    return DriverHistory(store(spark, history.rows, f"{folder}/rows"), store(spark, history.loads, f"{folder}/loads"))
 
 
 def drivers_as_of_report(spark: SparkSession, feeds_dir: str, at: str = AS_OF_DATE) -> DataFrame:
@@ -206,8 +212,9 @@ def driver_change_log_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def expire_driver_history_report(spark: SparkSession, feeds_dir: str,
                                  cutoff: str = RETENTION_CUTOFF) -> DataFrame:
+    """Driver versions left after a purge, stored with the log of which dates can still be read."""
     history = DriverHistory.build(read_feed(spark, feeds_dir, "drivers")).expire(cutoff)
-    return history.rows.select(*HISTORY_COLUMNS)
+    return _stored(history).rows.select(*HISTORY_COLUMNS)
 
 
 def merge_driver_deliveries(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -465,7 +465,7 @@ QUALIFYING_GAP_TO_POLE_SQL = """
 SELECT race_id, driver_id, constructor_id, best_ms,
        min(best_ms) OVER (PARTITION BY race_id) AS pole_ms,
        best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms
-FROM (
+FROM (SELECT * FROM (
   SELECT race_id, driver_id, constructor_id,
          CAST(least(
            CASE WHEN regexp_full_match(q1, '[0-9]+:[0-9]{2}[.][0-9]{3}')
@@ -478,8 +478,9 @@ FROM (
                 THEN CAST(split_part(q3, ':', 1) AS INTEGER) * 60000
                      + CAST(replace(split_part(q3, ':', 2), '.', '') AS INTEGER) END)
            AS INTEGER) AS best_ms
-  FROM p_quali) t
+  FROM p_quali) laps
 WHERE best_ms IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY best_ms, constructor_id NULLS FIRST) = 1) t
 """
 
 # Queries whose SQL states their full result (no load-time stamps).

@@ -225,12 +225,14 @@ def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
     """Each car's best qualifying lap and its gap to the pole lap of that race, in ms.
 
     The best lap is the quickest of q1, q2 and q3 (text 'm:ss.mmm'; empty text
-    or a missing session is ignored). Cars with no timed lap are left out. The
+    or a missing session is ignored), over all rows of a car. Cars with no timed lap are left out. The
     pole lap is a per-race minimum, so the window stays within one race.
     """
     best = F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3"))
-    timed = qualifying.select("race_id", "driver_id", "constructor_id", best.alias("best_ms")) \
-        .where(F.col("best_ms").isNotNull())
+    timed = qualifying.withColumn("best_ms", best).where(F.col("best_ms").isNotNull())
+    timed = timed.groupBy("race_id", "driver_id").agg(
+        F.min(F.struct("best_ms", "constructor_id")).alias("best"),
+    ).select("race_id", "driver_id", "best.constructor_id", "best.best_ms")
     pole = F.min("best_ms").over(Window.partitionBy("race_id"))
     return timed.withColumn("pole_ms", pole).withColumn(
         "gap_ms", F.col("best_ms") - F.col("pole_ms"))

@@ -10,7 +10,8 @@ A ``Warehouse`` is a folder with two layers of Parquet tables:
 ``apply_deliveries`` applies any number of pending deliveries in one set-based
 pass whose result equals applying them one at a time in date order: per key,
 the row of the latest delivery wins. Only partitions the deliveries touch are
-rewritten (staged, then swapped in with dynamic partition overwrite). A
+rewritten (staged, then swapped in with dynamic partition overwrite; the next
+load finishes a swap that stopped part way). A
 delivery that holds two different rows for one key stops the load there: the
 deliveries before it are applied, the bad one is reported.
 
@@ -43,8 +44,10 @@ from pitwall.session import new_run_folder
 from pitwall.sources.feeds import DATED_FEEDS, FEEDS
 from pitwall.sources.readers import read_feed
 from pitwall.sources.tables import (
-    overwrite_partitions,
+    finish_replacements,
     register_location,
+    remove_own_folder,
+    replace_stored,
     table_exists,
     write_table,
 )
@@ -66,6 +69,9 @@ CALCULATED_SCHEMA = (
 )
 
 
+#: With more touched partitions than this, they are joined instead of listed in a filter.
+LISTED_PARTITIONS = 1000
+
 FEED_STEPS = list(FEEDS)
 DIMENSION_STEPS = ["circuits", "races", "constructors", "drivers"]
 STANDINGS_STEPS = [*DIMENSION_STEPS, "results", "race_results", "standings"]
@@ -134,6 +140,11 @@ class Warehouse:
         """Forget a table's file listing after it was rewritten."""
         self._listed.pop(table, None)
 
+    def recover(self) -> None:
+        """Finish replacements that an earlier load left half done."""
+        if finish_replacements(self.spark, self.staging_root):
+            self._listed.clear()
+
     def columns(self, table: str, df: DataFrame) -> list[str]:
         if table in FEEDS:
             feed = FEEDS[table]
@@ -243,10 +254,11 @@ class Warehouse:
         return folder, bad, summary["rows"]
 
     def load_fact(self, feeds_dir: str, name: str, dates: list[str],
-                  load_time: dt.datetime | None = None, count: bool = False) -> StepResult:
+                  load_time: dt.datetime | None = None, count: bool = False,
+                  newer_only: bool = False) -> StepResult:
         """Upsert the given deliveries of a fact feed, oldest first, into its stored table."""
         raw = read_feed(self.spark, feeds_dir, name).where(F.col("file_date").isin(dates))
-        return self.upsert_fact(name, raw, load_time, count)
+        return self.upsert_fact(name, raw, load_time, count, newer_only)
 
     def upsert_fact(self, name: str, raw: DataFrame, load_time: dt.datetime | None = None,
                     count: bool = False, newer_only: bool = False) -> StepResult:
@@ -255,7 +267,10 @@ class Warehouse:
         With ``newer_only`` a stored row is replaced only by a row from the same
         or a later delivery, which makes the upsert independent of the order in
         which deliveries arrive and safe to repeat (used by the streaming loads).
+        A delivery of results may then come in several parts: of the rows that
+        it has for one car, the highest result id stays, whatever the part.
         """
+        self.recover()
         feed = FEEDS[name]
         keys, by = list(feed.keys), feed.partition_by
         folder, bad, staged_rows = self._collapse(name, raw)
@@ -274,15 +289,24 @@ class Warehouse:
         else:
             target = self.read(name)
             touched = source.select(by).distinct()
-            affected = target.join(touched, by, "left_semi")
+            listed = [r[0] for r in touched.limit(LISTED_PARTITIONS + 1).collect()]
+            if len(listed) <= LISTED_PARTITIONS:  # then the scan reads their folders only
+                affected = target.where(F.col(by).isin(listed))
+            else:
+                affected = target.join(touched, by, "left_semi")
             if newer_only:
                 stale = source.alias("s").join(
                     affected.select(*keys, F.col("file_date").alias("_stored")), keys
                 ).where(F.col("file_date") < F.col("_stored")).select(*keys)
                 source = source.join(stale, keys, "left_anti")
-            overwrite_partitions(self.spark, upsert_all(affected, source, keys), self.path(name),
-                                 by, self.staging_root)
+            state = upsert_all(affected, source, keys)
+            if newer_only and name == "results":
+                car = Window.partitionBy("race_id", "driver_id", "file_date")
+                state = state.withColumn("_top", F.max("result_id").over(car)).where(
+                    "result_id <=> _top").drop("_top")
+            replace_stored(self.spark, state, self.path(name), self.staging_root, by)
         self.written(name)
+        remove_own_folder(self.spark, folder)
         if bad is not None:
             raise ConflictingRowsError(
                 f"{name}: delivery {bad} holds different rows for one key; "
@@ -315,7 +339,7 @@ class Warehouse:
             return
         # A touched season always keeps at least the rows that touched it, so
         # every touched partition is rewritten by the dynamic overwrite.
-        overwrite_partitions(self.spark, rows, self.path(table), "race_year", self.staging_root)
+        replace_stored(self.spark, rows, self.path(table), self.staging_root, "race_year")
         self.written(table)
 
     def refresh_race_results(self, seasons: DataFrame, created: dt.datetime | None = None) -> None:
@@ -340,6 +364,7 @@ class Warehouse:
         row. Names are those of the drivers dimension as of each delivery (an
         equi-join on driver id bounded by the version's validity).
         """
+        self.recover()
         delivered = read_feed(self.spark, feeds_dir, "results").where(F.col("file_date").isin(dates))
         results = rename(results_deduplicated(delivered.repartition("raceId")), FEEDS["results"])
         top = results.where(F.col("position").between(1, 10)).select(
@@ -373,6 +398,8 @@ class Warehouse:
         path = self.path("calculated_race_results")
         if table_exists(self.spark, path):
             target = self.read("calculated_race_results")
+        elif any(step == "calculated_race_results" for _, step in self.finished_steps()):
+            raise RuntimeError(f"{path} was loaded before but is gone")
         else:
             target = self.spark.createDataFrame([], CALCULATED_SCHEMA)
         t = target.withColumn("_in_t", F.lit(True)).alias("t")
@@ -393,9 +420,7 @@ class Warehouse:
             F.when(in_s & (in_t | (F.col("s._n") > 1)), F.col("s._last_stamp"))
             .otherwise(F.col("t.updated_date")).alias("updated_date"),
         )
-        staging = f"{self.staging_root}/calculated-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        replace_stored(self.spark, merged, path, self.staging_root)
         self.written("calculated_race_results")
 
     # Whole deliveries -------------------------------------------------------------
@@ -414,6 +439,7 @@ class Warehouse:
         dates = sorted(dates)
         if not dates:
             return []
+        self.recover()
         last = dates[-1]
         done = self.finished_steps()
         out: list[StepResult] = []
@@ -427,7 +453,8 @@ class Warehouse:
                 newest = max([last, *(d for d, s in done if s == step)])
                 out.append(self.load_dimension(feeds_dir, step, newest, load_time, count))
             elif step in FEEDS:
-                out.append(self.load_fact(feeds_dir, step, pending, load_time, count))
+                late = any(s == step and d > pending[0] for d, s in done)
+                out.append(self.load_fact(feeds_dir, step, pending, load_time, count, late))
             elif step == "race_results":
                 self.refresh_race_results(self.touched_seasons(feeds_dir, pending), load_time)
             elif step == "standings":

@@ -7,6 +7,7 @@ FileSystem API on the JVM, never through the local disk of the driver.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "overwrite") -> None:
     """Replace (or with ``mode='error'`` create) a stored table.
 
-    A partitioned write first hash-partitions rows on the partition column, so
-    each partition folder is written by one task as one file instead of one
-    small file per task.
+    A partitioned write first gathers rows by the partition column, so that a
+    folder gets few files; Spark splits partitions that are large.
     """
-    writer_df = df.repartition(partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -63,25 +63,66 @@ def partition_column_last(df: DataFrame, by: str) -> DataFrame:
     return df.select(*[c for c in df.columns if c != by], by)
 
 
-def overwrite_partitions(spark: SparkSession, next_state: DataFrame, path: str, by: str,
-                         staging_root: str) -> None:
-    """Replace only the partitions present in ``next_state``; others keep their files.
+def replace_stored(spark: SparkSession, next_state: DataFrame, path: str, staging_root: str,
+                   by: str | None = None) -> None:
+    """Replace a stored table, or with ``by`` only the partitions that ``next_state`` holds.
 
     The next state usually reads the table it replaces, so it is written to a
-    fresh staging folder first and copied over from there with dynamic
-    partition overwrite. The staging folder is removed only after the copy
-    succeeded. This is not atomic across partitions: one writer at a time.
+    staging folder first. A note beside that copy says where it belongs, so a
+    replacement that stops part way loses nothing: ``finish_replacements``
+    repeats it, and until then no other one may start. One writer at a time.
     """
+    if _unfinished(spark, staging_root):
+        raise RuntimeError(f"{staging_root} holds an unfinished replacement; finish it first")
     staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    write_table(next_state, staging, by, "overwrite")
-    staged = spark.read.schema(next_state.schema).parquet(staging)
-    (
-        partition_column_last(staged, by).repartition(by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-    )
+    next_state.write.parquet(staging)
+    _write_note(spark, f"{staging}.pending", json.dumps({"path": path, "by": by}))
+    _copy_over(spark, staging, path, by)
+    remove_own_folder(spark, f"{staging}.pending")
     remove_own_folder(spark, staging)
 
 
+def finish_replacements(spark: SparkSession, staging_root: str) -> bool:
+    """Repeat replacements that an earlier run left half done; true if there were any.
+
+    Their staged copies stay, marked as done.
+    """
+    unfinished = _unfinished(spark, staging_root)
+    for staging in unfinished:
+        fs, note = _fs_path(spark, f"{staging}.pending")
+        stream = fs.open(note)
+        target = json.loads(stream.readUTF())
+        stream.close()
+        _copy_over(spark, staging, target["path"], target["by"])
+        _write_note(spark, f"{staging}.done")
+    return bool(unfinished)
+
+
+def _unfinished(spark: SparkSession, staging_root: str) -> list[str]:
+    fs, root = _fs_path(spark, staging_root)
+    if not fs.exists(root):
+        return []
+    names = {status.getPath().getName() for status in fs.listStatus(root)}
+    return [f"{staging_root.rstrip('/')}/{stage}" for stage, _, kind in (n.rpartition(".") for n in names)
+            if kind == "pending" and f"{stage}.done" not in names]
+
+
+def _write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, True)
+    stream.writeUTF(text)
+    stream.close()
+
+
+def _copy_over(spark: SparkSession, staging: str, path: str, by: str | None) -> None:
+    staged = spark.read.parquet(staging)
+    if by is None:
+        staged.write.mode("overwrite").parquet(path)
+    else:
+        partition_column_last(staged, by).hint("rebalance", by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def list_partitions(df: DataFrame, by: str) -> DataFrame:
     """One row per partition value with its row count (typed, not folder text)."""
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))

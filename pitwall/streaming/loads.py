@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.feeds import FEEDS
-from pitwall.sources.tables import overwrite_partitions, table_exists, write_table
+from pitwall.sources.tables import replace_stored, table_exists, write_table
 
 LEADERS_TABLE = "lap_leaders"
 
@@ -83,7 +83,7 @@ def stream_lap_leaders_into(warehouse: Warehouse, landing_dir: str, checkpoint:
         laps = warehouse.read("lap_times").join(touched, "race_id", "left_semi")
         leaders = lap_leaders(laps)
         if table_exists(spark, path):
-            overwrite_partitions(spark, leaders, path, "race_id", warehouse.staging_root)
+            replace_stored(spark, leaders, path, warehouse.staging_root, "race_id")
         else:
             write_table(leaders, path, "race_id")
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.operators.changes import ConflictingRowsError
-from pitwall.plans import derived
+from pitwall.operators.changes import ConflictingRowsError, upsert_all
+from pitwall.plans import derived, warehouse
 from pitwall.plans.processed import Processed
-from pitwall.plans.warehouse import Warehouse, delivery_dates
+from pitwall.plans.warehouse import CALCULATED_STEPS, Warehouse, delivery_dates
+from pitwall.sources import tables
+from pitwall.sources.readers import read_feed
 from tests.conftest import data_dir
 
 AUDIT = ("ingestion_date", "created_date", "updated_date")
@@ -43,6 +49,50 @@ def test_rerunning_a_delivery_changes_no_data_column(spark, tmp_path):
     assert before != [] and data_rows(wh.read("results")) == before
 
 
+def test_a_delivery_of_results_may_come_in_parts(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    raw = read_feed(spark, folder, "results")
+    parts, whole = Warehouse(spark, str(tmp_path / "parts")), Warehouse(spark, str(tmp_path / "whole"))
+    for part in (1, 0):
+        parts.upsert_fact("results", raw.where(F.col("resultId") % 2 == part), newer_only=True)
+    whole.upsert_fact("results", raw)
+    assert data_rows(parts.read("results")) == data_rows(whole.read("results"))
+
+
+def test_scores_survive_a_stopped_merge(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    dates = delivery_dates(spark, folder)
+    clean, stopped = Warehouse(spark, str(tmp_path / "clean")), Warehouse(spark, str(tmp_path / "stopped"))
+    for wh in (clean, stopped):
+        wh.apply_deliveries(folder, dates[:-1], steps=CALCULATED_STEPS)
+    clean.apply_deliveries(folder, dates[-1:], steps=CALCULATED_STEPS)
+
+    def stop(spark, staging, path, by):  # as if the job died once the old files were gone
+        for file in Path(path).iterdir():
+            file.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(tables, "_copy_over", stop)
+        stopped.merge_calculated(folder, dates[-1:])
+    again = Warehouse(spark, str(tmp_path / "stopped"))
+    again.apply_deliveries(folder, dates[-1:], steps=CALCULATED_STEPS)
+    assert data_rows(again.read("calculated_race_results")) == data_rows(clean.read("calculated_race_results")) != []
+
+
+def test_a_delivery_reads_only_the_races_it_touches(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    dates = delivery_dates(spark, folder)
+    wh = Warehouse(spark, str(tmp_path / "w"))
+    wh.load_fact(folder, "results", dates[:-1])
+    plans = []
+    monkeypatch.setattr(warehouse, "upsert_all", lambda target, source, keys: (
+        plans.append(target._jdf.queryExecution().executedPlan().toString()), upsert_all(target, source, keys))[1])
+    newest = read_feed(spark, folder, "results").agg(F.max("file_date")).first()[0]
+    wh.load_fact(folder, "results", [newest])
+    assert re.search(r"PartitionFilters: \[[^\]]*race_id[^\]]*( IN |= )", plans[0]), plans[0]
+
+
 def test_conflicting_delivery_fails_and_keeps_earlier_state(spark, tmp_path):
     folder = data_dir("odd")
     wh = Warehouse(spark, str(tmp_path / "w"))

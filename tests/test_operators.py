@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pitwall.operators.changes import (
     upsert_columns,
 )
 from pitwall.operators.history import ExpiredVersionError, TableHistory, expire, spans, valid_at
+from pitwall.plans.drivers import DriverHistory
+from pitwall.sources import tables
+from pitwall.sources.feeds import FEEDS
 
 
 def rows(df, *cols):
@@ -120,6 +124,38 @@ def test_table_history_versions_restore_and_expiry(spark, tmp_path):
         history.as_of(7)
 
 
+def test_a_stopped_commit_is_repeated(spark, tmp_path, monkeypatch):
+    history = TableHistory(spark, str(tmp_path / "t"), ["k"])
+    history.start(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+
+    def stop(spark, staging, path, by):  # as if the job died once the old files were gone
+        for file in Path(path).iterdir():
+            file.unlink()
+        raise KeyboardInterrupt
+
+    shorter = lambda h: delete_where(h.current(), F.col("k") == 2)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(tables, "_copy_over", stop)
+        history.commit(shorter(history), "DELETE")
+    again = TableHistory(spark, str(tmp_path / "t"), ["k"])
+    assert again.commit(shorter(again), "DELETE") == 1
+    assert rows(again.current(), "k") == [(1,)] and rows(again.as_of(0), "k") == [(1,), (2,)]
+    assert rows(again.log(), "version", "rows_added", "rows_removed") == [(0, 2, 0), (1, 0, 1)]
+
+
+def test_drivers_can_be_read_from_the_cutoff_on(spark):
+    # Made-up deliveries; the first driver changes number between them.
+    name = ("A", "B")
+    raw = spark.createDataFrame(
+        [(1, "a", 5, None, name, None, "x", "u", "2022-01-01"), (2, "b", 6, None, name, None, "x", "u", "2022-01-01"),
+         (1, "a", 7, None, name, None, "x", "u", "2024-01-01")], FEEDS["drivers"].schema)
+    kept = DriverHistory.build(raw).expire("2023-01-01")
+    for day, number in (("2023-01-01", 5), ("2023-06-01", 5), ("2024-02-01", 7)):
+        assert rows(kept.as_of(day), "driver_id", "number") == [(1, number), (2, 6)]
+    with pytest.raises(ExpiredVersionError):
+        kept.as_of("2022-12-31")
+
+
 def test_column_functions(spark):
     df = spark.createDataFrame(
         [(dt.date(2021, 3, 28), "15:00:00", "Ann", "Lee"), (dt.date(1990, 1, 1), "\\N", None, "X"),

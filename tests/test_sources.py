@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans.raw_tables import append_lap_deliveries, register_raw_tables
+from pitwall.sources import tables
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import (
     read_csv_folder,
@@ -16,7 +19,7 @@ from pitwall.sources.readers import (
     read_json_lines,
     read_json_multiline,
 )
-from pitwall.sources.tables import list_partitions, overwrite_partitions, write_table
+from pitwall.sources.tables import finish_replacements, list_partitions, replace_stored, store, write_table
 from tests.conftest import data_dir
 
 
@@ -73,14 +76,51 @@ def test_dynamic_overwrite_leaves_other_partitions(spark, tmp_path):
     path = str(tmp_path / "t")
     write_table(spark.createDataFrame([(1, "a"), (2, "b")], "p int, v string"), path, "p")
     before = {f.name for f in (tmp_path / "t" / "p=2").iterdir()}
-    overwrite_partitions(spark, spark.createDataFrame([(1, "z")], "p int, v string"), path, "p",
-                         str(tmp_path / "staging"))
+    replace_stored(spark, spark.createDataFrame([(1, "z")], "p int, v string"), path,
+                   str(tmp_path / "staging"), "p")
     df = spark.read.parquet(path)
     assert sorted((r["p"], r["v"]) for r in df.collect()) == [(1, "z"), (2, "b")]
     assert {f.name for f in (tmp_path / "t" / "p=2").iterdir()} == before
     assert sorted(tuple(r) for r in list_partitions(df, "p").collect()) == [(1, 1), (2, 1)]
 
 
+@pytest.mark.parametrize("by", [None, "p"])
+def test_a_stopped_replacement_is_finished(spark, tmp_path, monkeypatch, by):
+    path, staging = str(tmp_path / "t"), str(tmp_path / "staging")
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "p int, v string"), path, by)
+    nxt = spark.read.parquet(path).select("p", F.upper("v").alias("v"))
+
+    def stop(spark, staging, path, by):  # as if the job died once the old files were gone
+        for file in Path(path).rglob("*.parquet"):
+            file.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(tables, "_copy_over", stop)
+        replace_stored(spark, nxt, path, staging, by)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        replace_stored(spark, nxt, path, staging, by)
+    assert finish_replacements(spark, staging) and not finish_replacements(spark, staging)
+    assert sorted((r["p"], r["v"]) for r in spark.read.parquet(path).collect()) == [(1, "A"), (2, "B")]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        write_table(spark.range(400_000).select(F.rand(1).alias("v"), F.lit(1).alias("p")), str(tmp_path / "t"), "p")
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "t" / "p=1").glob("*.parquet"))) > 1
+
+
+def test_a_new_table_replaces_none(spark, tmp_path):
+    store(spark, spark.range(2), str(tmp_path / "t"))
+    with pytest.raises(FileExistsError):
+        store(spark, spark.range(3), str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+
+
 def test_raw_tables_count_every_delivered_row(spark):
     folder = data_dir("sf0.001")
     counts = {r["table_name"]: r["rows"] for r in register_raw_tables(spark, folder).collect()}

@@ -73,7 +73,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"), F.xxhash64(id).alias("turn"))
     chosen = chosen.orderBy("turn", "id", "label").limit(sample)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    rows = rows.coalesce(1).sortWithinPartitions("turn", "text", "label")
+    rows = rows.repartition(1).sortWithinPartitions("turn", "text", "label")
     learnt = rows.select("text", "label").mapInArrow(fit, "at long, weight double").toPandas()
     weights = np.zeros((1 << BITS) + 1, dtype=np.float32)
     weights[learnt["at"].to_numpy(np.int64)] = learnt["weight"]

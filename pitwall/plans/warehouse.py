@@ -562,6 +562,12 @@ def ingest_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
+def ingest_all(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load every delivery of the eight feeds into empty tables and report row counts."""
+    steps = _fresh(spark).apply_deliveries(feeds_dir, delivery_dates(spark, feeds_dir), steps=FEED_STEPS, count=True)
+    return spark.createDataFrame([(s.feed, s.rows_stored) for s in steps], "feed string, rows_stored bigint")
+
+
 def results_partitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Partitions of the stored results table with their row counts."""
     wh = _fresh(spark)

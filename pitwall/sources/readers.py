@@ -1,11 +1,11 @@
 """Readers for delivered feeds and stored tables, always with a declared schema.
 
-Two delivery layouts are supported:
+``read_feed`` takes deliveries in either of two layouts:
 
 * a feed table: one Parquet dataset per feed holding every delivery, with a
-  ``file_date`` column naming the delivery (``read_feed``, ``read_delivery``);
+  ``file_date`` column naming the delivery;
 * delivery folders: ``root/<file_date>/<file>`` holding CSV or JSON files as
-  they were dropped (``read_csv_header``, ``read_json_lines`` and friends).
+  they were dropped (see ``DROPS``).
 
 Declared schemas mean no inference pass over the data, and a malformed field
 reads as null (PERMISSIVE mode) instead of failing the load.
@@ -13,10 +13,13 @@ reads as null (PERMISSIVE mode) instead of failing the load.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.feeds import FEEDS
+from pitwall.sources.tables import path_exists
 
 
 def feed_path(feeds_dir: str, feed: str) -> str:
@@ -24,18 +27,11 @@ def feed_path(feeds_dir: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
-    """Every delivery of a feed, typed by its declared schema."""
-    return spark.read.schema(FEEDS[feed].schema).parquet(feed_path(feeds_dir, feed))
-
-
-def read_delivery(spark: SparkSession, feeds_dir: str, feed: str, file_date: str) -> DataFrame:
-    """Only the rows of one delivery; the filter reaches the Parquet scan."""
-    return read_feed(spark, feeds_dir, feed).where(F.col("file_date") == F.lit(file_date))
-
-
-def read_deliveries(spark: SparkSession, feeds_dir: str, feed: str, dates: list[str]) -> DataFrame:
-    """Rows of several deliveries (pushed down as an IN filter)."""
-    return read_feed(spark, feeds_dir, feed).where(F.col("file_date").isin(list(dates)))
+    """Every delivery of a feed, typed by its declared schema: from its table, or else from delivery folders."""
+    path = feed_path(feeds_dir, feed)
+    if path_exists(spark, path):
+        return spark.read.schema(FEEDS[feed].schema).parquet(path)
+    return read_dropped(spark, feeds_dir, feed)
 
 
 def read_csv_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -66,13 +62,30 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def read_dated(spark: SparkSession, root: str, file_date: str, name: str,
-               reader, schema: str) -> DataFrame:
-    """One dated delivery ``root/<file_date>/<name>`` and no other."""
-    return reader(spark, f"{root.rstrip('/')}/{file_date}/{name}", schema)
+#: The file or folder that holds a feed in each delivery folder, and how it is read.
+DROPS = {
+    "circuits": ("circuits.csv", read_csv_header),
+    "races": ("races.csv", read_csv_header),
+    "constructors": ("constructors.json", read_json_lines),
+    "drivers": ("drivers.json", read_json_lines),
+    "results": ("results.json", read_json_lines),
+    "pit_stops": ("pit_stops.json", read_json_multiline),
+    "lap_times": ("lap_times", read_csv_folder),
+    "qualifying": ("qualifying", read_json_multiline),
+}
+
 
+def read_dropped(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Every delivery of a feed from ``root/<file_date>/``; the folder's name gives ``file_date``.
 
-def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """A stored Parquet table by location; partition columns are recovered from folders."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+    Feeds without that column are dropped whole each time, so only the newest
+    drop counts.
+    """
+    file, read = DROPS[feed]
+    in_file = FEEDS[feed].schema.removesuffix(", file_date string")
+    folder = F.regexp_extract("_metadata.file_path", rf"/([^/]+)/{re.escape(file)}(/[^/]*)?$", 1)
+    rows = read(spark, f"{root.rstrip('/')}/*/{file}", in_file).withColumn("file_date", folder)
+    if FEEDS[feed].dated:
+        return rows
+    newest = rows.agg(F.max("file_date")).first()[0]
+    return rows.where(F.col("file_date") == F.lit(newest)).drop("file_date")

@@ -12,9 +12,7 @@ from pitwall.plans.raw_tables import append_lap_deliveries, register_raw_tables
 from pitwall.sources import tables
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import (
-    read_csv_folder,
-    read_csv_header,
-    read_dated,
+    read_feed,
     read_json_inferred,
     read_json_lines,
     read_json_multiline,
@@ -32,19 +30,23 @@ def test_csv_with_header_binds_by_position_and_nulls_bad_fields(spark, tmp_path)
         "1,alpha,Alpha Park,Town,Land,1.5,2.5,10,http://x\n"
         "2,beta,Beta Ring,City,Land,3.0,4.0,high,http://y\n"
     )
-    df = read_dated(spark, str(tmp_path), "2021-03-21", "circuits.csv", read_csv_header,
-                    FEEDS["circuits"].schema)
+    older = tmp_path / "2021-03-14"
+    older.mkdir()
+    (older / "circuits.csv").write_text("circuitId,circuitRef,name,location,country,lat,lng,alt,url\n9,old,,,,,,,\n")
+    df = read_feed(spark, str(tmp_path), "circuits")
     got = sorted((r["circuitId"], r["alt"]) for r in df.collect())
     assert got == [(1, 10), (2, None)]
 
 
 def test_headerless_csv_folder(spark, tmp_path):
-    folder = tmp_path / "lap_times"
-    folder.mkdir()
-    (folder / "a.csv").write_text("1,7,1,2,1:31.000,91000,2021-03-21\n")
-    (folder / "b.csv").write_text("1,7,2,1,1:30.500,90500,2021-03-21\n")
-    df = read_csv_folder(spark, str(folder), FEEDS["lap_times"].schema)
-    assert sorted(r["milliseconds"] for r in df.collect()) == [90500, 91000]
+    # Made-up laps for the test.
+    for day, file, row in (("2021-03-21", "a.csv", "1,7,1,2,1:31.000,91000"), ("2021-03-21", "b.csv", "1,7,2,1,1:30.500,90500"),
+                           ("2021-03-28", "a.csv", "2,7,1,1,1:29.000,89000")):
+        (tmp_path / day / "lap_times").mkdir(parents=True, exist_ok=True)
+        (tmp_path / day / "lap_times" / file).write_text(f"{row}\n")
+    df = read_feed(spark, str(tmp_path), "lap_times")
+    assert sorted((r["milliseconds"], r["file_date"]) for r in df.collect()) == [
+        (89000, "2021-03-28"), (90500, "2021-03-21"), (91000, "2021-03-21")]
 
 
 def test_json_lines_nested_and_multiline(spark, tmp_path):

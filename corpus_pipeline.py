@@ -17,6 +17,9 @@ from pitwall.llm.quality import learn_quality, score_quality
 from pitwall.llm.repeated_passages import remove_repeated_passages
 from pitwall.llm.stored import stored
 
+#: Column with the key of a row while a stage works on it.
+ROW = "row_key"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good, as the labels have it."""
@@ -39,7 +42,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _keyed(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id=ROW)
+    return rows.join(stored(leaks.select(ROW).distinct(), "leaks"), ROW, "left_anti").select(docs.columns)
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,6 +52,11 @@ def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return in_training_order(mix_sources(docs, rotating_weights(docs, "source")))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of each row, since ids may be missing or shared; stored, so that every reader sees the same keys."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents whose id isn't among those of `gone`; a missing id counts as one."""
     gone = stored(gone.select(F.col("doc_id").alias("gone")).distinct(), "dropped")

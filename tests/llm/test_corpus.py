@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import page_text
 from pitwall.llm.contamination import find_leaks
 from pitwall.llm.embeddings import link_embeddings
@@ -178,6 +179,16 @@ def test_pages(spark):
     assert got == {1: "A & B\nFirst part of it.\nSecond, with more to say.", 2: "", 3: "", 4: ""}
 
 
+def test_stages_decide_by_row(spark, tmp_path):
+    # Made-up documents that share ids or have none.
+    words = lambda a, n: " ".join(f"{a}{i}" for i in range(n))
+    spark.createDataFrame([(1, words("leak", 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(None, words("leak", 20)), (None, words("a", 9)), (7, words("leak", 25)), (7, words("b", 9)), (8, words("c", 9))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == [words(a, 9) for a in "abc"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert remove_repeated_passages(none).count() == jaccard_groups(none).count() == scan_licences(none).count() == 0

@@ -29,9 +29,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id."""
-    groups = jaccard_groups(docs)
-    return _without(docs, groups.where("doc_id <> component_id or (doc_id is not null and component_id is null)"))
+    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id; a missing id comes first."""
+    rows = _keyed(docs)
+    groups = jaccard_groups(rows, id=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW))[ROW].alias(ROW))
+    return rows.join(stored(first.select(ROW), "kept"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +59,6 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose id isn't among those of `gone`; a missing id counts as one."""
-    gone = stored(gone.select(F.col("doc_id").alias("gone")).distinct(), "dropped")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
-
-
 STAGES = [
     ("quality", keep_good),
     ("near copies", keep_one_of_near_copies),

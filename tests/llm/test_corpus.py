@@ -189,6 +189,14 @@ def test_stages_decide_by_row(spark, tmp_path):
     assert sorted(r.text for r in left) == [words(a, 9) for a in "abc"]
 
 
+def test_one_of_near_copies_stays(spark):
+    # Made-up documents: copies without ids, under one id, and under several.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(9)) for x in "abcd")
+    rows = [(None, a), (None, a), (7, b), (7, b), (7, d), (9, c), (3, c), (5, c), (None, None), (None, "")]
+    left = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(4), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == sorted([(0, a), (7, b), (7, d), (3, c), (0, ""), (0, "")])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert remove_repeated_passages(none).count() == jaccard_groups(none).count() == scan_licences(none).count() == 0

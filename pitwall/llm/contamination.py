@@ -19,11 +19,15 @@ SIMILARITY = 0.8
 RADIUS = 16
 #: Items looked for in one pass over the documents.
 BLOCK = 20_000
+#: Characters of scripts that put no space between words, and their punctuation.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_UNSPACED_MARKS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 
 
 def _plain_words(texts: pa.Array) -> words.Words:
-    """Runs of letters, digits and characters beyond ASCII, in lower case."""
-    return words.split(pc.utf8_lower(texts), words.PLAIN)
+    """Runs of letters, digits and characters beyond ASCII, in lower case; single characters in scripts without spaces."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED_MARKS, " ")
+    return words.split(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "), words.PLAIN)
 
 
 class _Items:
@@ -45,6 +49,25 @@ class _Items:
             for block, value in enumerate(_blocks(int(self.prints[r])) if len(bag) else ()):
                 self.index[len(bag), block, value].append(r)
         self.lengths = sorted({len(bag) for bag in self.bags if len(bag)})
+        self._list_holders(hashes, row)
+        self.short = {size: self._exact(found, size) for size in range(1, SHINGLE) if (found.counts == size).any()}
+
+    def _list_holders(self, hashes: np.ndarray, row: np.ndarray) -> None:
+        """For each known shingle, the items that hold it and how often; and the weight of each item."""
+        place = np.searchsorted(self.known, hashes)
+        pairs, self.times = np.unique(place * len(self.ids) + row, return_counts=True)
+        self.holder = pairs % max(len(self.ids), 1)
+        self.first_holder = np.searchsorted(pairs, np.arange(len(self.known) + 1) * len(self.ids))
+        self.total = np.bincount(row, self.weight[place], minlength=len(self.ids))
+
+    @staticmethod
+    def _exact(found: words.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the items of `size` words, in order, and the items."""
+        hashes, at = words.windows(found, size)
+        row = np.searchsorted(found.first, at, "right") - 1
+        whole = found.counts[row] == size
+        order = np.argsort(hashes[whole], kind="stable")
+        return hashes[whole][order], row[whole][order]
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         """Index of each shingle among those of all items, or -1."""
@@ -84,6 +107,33 @@ def _similarity(a: np.ndarray, b: np.ndarray, weigh) -> float:
     return float((np.minimum(x, y) * weight).sum() / (np.maximum(x, y) * weight).sum())
 
 
+def _short_leaks(items: _Items, found: words.Words) -> Iterator[tuple[int, int, float, int, int]]:
+    """Items too short for a shingle that stand in a text word by word: text, item, similarity, first word, number of words."""
+    for size, (known, item) in items.short.items():
+        hashes, at = words.windows(found, size)
+        low, high = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
+        hit = np.flatnonzero(high > low)
+        row = np.searchsorted(found.first, at[hit], "right") - 1
+        _, first = np.unique(row * len(known) + low[hit], return_index=True)
+        for text, i in zip(row[first].tolist(), hit[first].tolist()):
+            yield from ((text, r, 1.0, int(at[i] - found.first[text]), size) for r in item[low[i] : high[i]].tolist())
+
+
+def _longer_items(items: _Items, hashes: np.ndarray, weights: np.ndarray) -> dict[int, tuple[float, int, int]]:
+    """Items with more shingles than the text that are similar to all of it."""
+    place, times = np.unique(items.place(hashes), return_counts=True)
+    place, times = place[place >= 0], times[place >= 0]
+    holders = items.first_holder[place + 1] - items.first_holder[place]
+    at = np.arange(holders.sum()) + np.repeat(items.first_holder[place + 1] - np.cumsum(holders), holders)
+    both = np.minimum(items.times[at], np.repeat(times, holders)) * np.repeat(items.weight[place], holders)
+    common = np.bincount(items.holder[at], both, minlength=len(items.ids))
+    best = {}
+    for r in np.flatnonzero((common > 0) & (common >= SIMILARITY * (weights.sum() + items.total - common) - 1e-9)).tolist():
+        if len(items.bags[r]) > len(hashes) and (similar := _similarity(hashes, items.bags[r], items.weigh)) >= SIMILARITY:
+            best[r] = similar, 0, len(hashes) + SHINGLE - 1
+    return best
+
+
 def _leaks(items: _Items, hashes: np.ndarray) -> dict[int, tuple[float, int, int]]:
     """For one text's shingles: items found, each with its best similarity, first word and number of words."""
     weights, known = items.weigh(hashes), items.place(hashes) >= 0
@@ -101,6 +151,8 @@ def _leaks(items: _Items, hashes: np.ndarray) -> dict[int, tuple[float, int, int
                     similar = _similarity(hashes[i : i + size], items.bags[r], items.weigh)
                     if similar >= SIMILARITY and similar > best.get(r, (0, 0, 0))[0]:
                         best[r] = similar, i, size + SHINGLE - 1
+    if len(hashes) < items.lengths[-1] and surplus[-1] >= -1e-9:
+        best |= _longer_items(items, hashes, weights)
     return best
 
 
@@ -110,11 +162,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     Every window of an item's length is compared with the items of that length:
     first by SimHash fingerprints, looked up in blocks so that none within
     RADIUS bits is missed, then by the exact weighted similarity of their
-    five-word shingles, which must reach SIMILARITY. Words are runs of letters,
-    digits and characters beyond ASCII, in lower case. first_word counts from 0.
-    Items of fewer than five words are too short to tell and match nothing;
-    null and empty texts hold nothing; equal rows and items give a pair each.
-    Documents without leaks have no row.
+    five-word shingles, which must reach SIMILARITY. A document shorter than an
+    item is compared with it as a whole. Items of fewer than five words have no
+    shingle and must stand in the document word by word. Words are runs of
+    letters, digits and characters beyond ASCII, in lower case; in scripts that
+    put no space between words, each character is one. first_word counts from
+    0. Null and empty texts hold nothing; equal rows and items give a pair
+    each. Documents without leaks have no row.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id), (benchmark, item)))
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -126,6 +180,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
                 first = np.searchsorted(at, found.first)
                 hits = np.flatnonzero(items.place(hashes) >= 0)
                 leaks = [(row, r, *leak) for row in np.unique(np.searchsorted(first, hits, "right") - 1) for r, leak in _leaks(items, hashes[first[row] : first[row + 1]]).items()]
+                leaks += _short_leaks(items, found)
                 if leaks:
                     row, r, similar, word, size = zip(*leaks)
                     yield pa.RecordBatch.from_arrays([chunk["id"].take(pa.array(row)), pa.array([items.ids[i] for i in r], item_type), pa.array(similar), pa.array(word), pa.array(size)], ["id", "item", "similarity", "first_word", "n_words"])

@@ -110,8 +110,18 @@ def test_weights_can_change_over_the_run(spark):
 def test_leaks_are_found(spark, docs, rows):
     items = [(1, " ".join(rows[40][1].split()[:30]).upper()), (2, None), (3, "word"), (4, "not in any of these texts at all")]
     leaks = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    whole = len(rows[40][1].split()) >= 5
-    assert {(r.doc_id, r.item_id) for r in leaks} == ({(40, 1)} if whole else set())
+    plain = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").lower())
+    assert len(rows[40][1].split()) >= 5
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(40, 1)} | {(id, 3) for id, text, *_ in rows if "word" in plain(text)}
+
+
+def test_short_texts_and_items_are_compared(spark):
+    # Made-up texts: an item cut short, and items of a few words or without spaces.
+    item = " ".join(f"w{i}" for i in range(40))
+    items = [(1, item), (2, "Red green"), (3, "光合作用是什么？"), (4, "東京"), (5, "red green"), (6, " ".join(f"w{i}" for i in range(60)))]
+    texts = [(1, item.rsplit(" ", 1)[0]), (2, "A red, green and red green one"), (3, "问题：光合作用是什么。"), (4, "私は東京に住む"), (5, "greenred green京東"), (6, " ".join(item.split()[:30])), (7, None)]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {(1, 1, 0, 39), (2, 2, 1, 2), (2, 5, 1, 2), (3, 3, 2, 7), (4, 4, 2, 2)}
 
 
 def test_tokens_on_the_likeliest_path():

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,8 +14,8 @@ from pitwall.llm import words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Fingerprints of windows this similar rarely differ in more bits.
-RADIUS = 16
+#: Fingerprints of windows this similar practically never differ in more bits.
+RADIUS = 24
 #: Items looked for in one pass over the documents.
 BLOCK = 20_000
 #: Characters of scripts that put no space between words, and their punctuation.
@@ -43,12 +42,10 @@ class _Items:
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.known & np.uint64(0xFFFFF)] = True
         self.bags = np.split(hashes, np.searchsorted(row, np.arange(1, len(ids))))
-        self.prints = [fingerprints(bag, self.weigh(bag), np.zeros(1, dtype=np.int64), len(bag))[0] if len(bag) else 0 for bag in self.bags]
-        self.index: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        for r, bag in enumerate(self.bags):
-            for block, value in enumerate(_blocks(int(self.prints[r])) if len(bag) else ()):
-                self.index[len(bag), block, value].append(r)
-        self.lengths = sorted({len(bag) for bag in self.bags if len(bag)})
+        prints = np.array([fingerprints(bag, self.weigh(bag), np.zeros(1, dtype=np.int64), len(bag))[0] if len(bag) else 0 for bag in self.bags], dtype=np.uint64)
+        lengths = np.array([len(bag) for bag in self.bags])
+        self.lengths = np.unique(lengths[lengths > 0]).tolist()
+        self.prints = {size: (same := np.flatnonzero(lengths == size), prints[same]) for size in self.lengths}
         self._list_holders(hashes, row)
         self.short = {size: self._exact(found, size) for size in range(1, SHINGLE) if (found.counts == size).any()}
 
@@ -93,12 +90,6 @@ def fingerprints(hashes: np.ndarray, weights: np.ndarray, start: np.ndarray, siz
     return ((sums[start - low + size] - sums[start - low] > 1e-9) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-def _blocks(fingerprint: int) -> list[int]:
-    """RADIUS + 1 parts: two fingerprints within the radius agree in one at least."""
-    edges = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
-    return [fingerprint >> a & (1 << b - a) - 1 for a, b in zip(edges, edges[1:])]
-
-
 def _similarity(a: np.ndarray, b: np.ndarray, weigh) -> float:
     """Weight of the shingles that both bags hold, as a part of all their weight."""
     both, column = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -144,13 +135,12 @@ def _leaks(items: _Items, hashes: np.ndarray) -> dict[int, tuple[float, int, int
         start = np.flatnonzero(surplus[size:] - surplus[:-size] >= -1e-9) if size <= len(hashes) else ()
         if not len(start):
             continue
-        for i, mark in zip(start.tolist(), fingerprints(hashes, weights, start, size).tolist()):
-            near = {r for block, value in enumerate(_blocks(mark)) for r in items.index.get((size, block, value), ())}
-            for r in near:
-                if (mark ^ int(items.prints[r])).bit_count() <= RADIUS:
-                    similar = _similarity(hashes[i : i + size], items.bags[r], items.weigh)
-                    if similar >= SIMILARITY and similar > best.get(r, (0, 0, 0))[0]:
-                        best[r] = similar, i, size + SHINGLE - 1
+        same, prints = items.prints[size]
+        for i, mark in zip(start.tolist(), fingerprints(hashes, weights, start, size)):
+            for r in same[np.bitwise_count(prints ^ mark) <= RADIUS].tolist():
+                similar = _similarity(hashes[i : i + size], items.bags[r], items.weigh)
+                if similar >= SIMILARITY and similar > best.get(r, (0, 0, 0))[0]:
+                    best[r] = similar, i, size + SHINGLE - 1
     if len(hashes) < items.lengths[-1] and surplus[-1] >= -1e-9:
         best |= _longer_items(items, hashes, weights)
     return best
@@ -160,9 +150,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     """Pairs of a document and a benchmark item that it contains: id, item, similarity, first_word, n_words.
 
     Every window of an item's length is compared with the items of that length:
-    first by SimHash fingerprints, looked up in blocks so that none within
-    RADIUS bits is missed, then by the exact weighted similarity of their
-    five-word shingles, which must reach SIMILARITY. A document shorter than an
+    first by SimHash fingerprints, which may differ in RADIUS bits, then by the
+    exact weighted similarity of their five-word shingles, which must reach
+    SIMILARITY. A document shorter than an
     item is compared with it as a whole. Items of fewer than five words have no
     shingle and must stand in the document word by word. Words are runs of
     letters, digits and characters beyond ASCII, in lower case; in scripts that

@@ -124,6 +124,14 @@ def test_short_texts_and_items_are_compared(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {(1, 1, 0, 39), (2, 2, 1, 2), (2, 5, 1, 2), (3, 3, 2, 7), (4, 4, 2, 2)}
 
 
+def test_no_item_at_the_least_similarity_is_missed(spark):
+    # Made-up items of 36 runs of five words; each text shares 32 of 40 with one.
+    items = [(i, " ".join(f"{i}w{j}" for j in range(40))) for i in range(600)]
+    texts = [(i, item.rsplit(" ", 4)[0] + f" x{i} y{i} z{i} end{i}") for i, item in items]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(600)]
+
+
 def test_tokens_on_the_likeliest_path():
     pieces = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "b": -2.6, "ab": -3.0, "bab": -4.0, "▁ab": -5.0}
 

@@ -24,8 +24,10 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _TOKEN = re.compile(r"[A-Z]?[a-z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content is no text of the page.
-_HIDDEN = frozenset("script style noscript template svg math iframe object textarea select button title canvas audio video".split())
+#: Elements whose content is no text of the page. Without a closing tag, those of the first kind hold the rest of the page, as in browsers.
+_RAW = ("script", "style", "title", "textarea", "iframe", "noscript")
+_ASIDE = ("template", "svg", "math", "object", "select", "button", "canvas", "audio", "video")
+_ASIDE_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({"|".join(_RAW)})(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)|<(/?)({"|".join(_ASIDE)})(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I | re.S)
 _BLOCKS = ("article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "hr", "body", "html", "nav", "header", "footer", "aside", "form", "dialog", "center")
 #: Elements that end an open one of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -47,9 +49,23 @@ class Page:
     texts: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _aside_ends(html: str, at: int) -> dict[int, int]:
+    """Where the elements of _ASIDE end that begin from `at` on, by the end of their opening tags; unclosed ones are left out."""
+    ends, opened = {}, {}
+    for found in _ASIDE_TAG.finditer(html, at):
+        tag = (found[3] or "").lower()
+        if tag and not found[2]:
+            if not found[4].endswith("/"):
+                opened.setdefault(tag, []).append(found.end())
+        elif opened.get(tag):
+            ends[opened[tag].pop()] = found.end()
+    return ends
+
+
 def read_page(html: str) -> Page:
     """The block elements of a page, as forgivingly as browsers read it."""
     page, stack, pieces, at, end = Page(), [("html", 0)], [], 0, len(html)
+    asides = None
 
     def close_text() -> None:
         text = " ".join(unescape("".join(pieces)).split())
@@ -68,11 +84,16 @@ def read_page(html: str) -> Page:
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
-        if tag in _HIDDEN:
+        if tag in _RAW:
             if not found[1] and not found[3].endswith("/"):
                 closing = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = closing.end() if closing else end
             pieces.append(" ")
+        elif tag in _ASIDE:
+            if not found[1] and not found[3].endswith("/"):
+                asides = _aside_ends(html, found.start()) if asides is None else asides
+                at = asides.get(at, at)
+            pieces.append(" ")
         elif found[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth and (tag in _BLOCKS or not any(name in _BLOCKS for name, _ in stack[depth + 1 :])):

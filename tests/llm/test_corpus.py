@@ -197,6 +197,14 @@ def test_pages(spark):
     assert got == {1: "A & B\nFirst part of it.\nSecond, with more to say.", 2: "", 3: "", 4: ""}
 
 
+def test_pages_go_on_after_unclosed_elements():
+    texts = lambda html: [text for _, text in page_text.read_page(html).texts]
+    for tag in ("button", "select", "object", "svg", "math", "canvas", "audio", "video"):
+        assert texts(f"<{tag} id=a><p>One.</p><{tag}>no</{tag}><p>Two.") == ["One.", "Two."]
+        assert texts(f"<{tag}>no<{tag}>no</{tag}>no</{tag}><p>One.") == ["One."]
+    assert texts("<p>One.<script>var a = '<p>';<p>no") == ["One."]
+
+
 def test_stages_decide_by_row(spark, tmp_path):
     # Made-up documents that share ids or have none.
     words = lambda a, n: " ".join(f"{a}{i}" for i in range(n))

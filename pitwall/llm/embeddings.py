@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -107,28 +108,36 @@ def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     Cosines are taken in double precision, between vectors that share a leaf of
     the forest, so none below `least` is linked and few above it are missed.
     Equal vectors are compared as one. Vectors that are null, zero, or hold a
-    null or a component that isn't finite link with nothing, and neither do
-    those that have another length than most. There is one row for each input
-    row; rows that share an id share its component.
+    null or a component that isn't finite link with nothing; others link with
+    those of their own length, which have a forest to themselves. There is one
+    row for each input row; rows that share an id share its component.
     """
     spark = vectors.sparkSession
     own = vectors.select(F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    sizes = own.where(usable).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    usable &= F.size("vector") == size
     nodes = stored(own.where(usable).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
 
-    sample = nodes.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow() if size else None
-    forest = spark.sparkContext.broadcast(Forest(_unit(sample["vector"]), nodes.count()) if size else None)
+    def grow(size: int, count: int) -> Forest:
+        """Few vectors share one leaf, so there is nothing to fit."""
+        if count <= LEAF:
+            return Forest(np.zeros((0, size)), count)
+        sample = nodes.where(F.size("vector") == size).orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow()
+        return Forest(_unit(sample["vector"]), count)
+
+    sizes = nodes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("vectors")).orderBy("size").collect()
+    forests = spark.sparkContext.broadcast({row["size"]: (number << 32, grow(row["size"], row["vectors"])) for number, row in enumerate(sizes)})
 
     def index(batches):
         for batch in batches:
-            for rows in (batch.slice(i, 2048) for i in range(0, len(batch), 2048)):
-                row, leaf = forest.value.leaves(_unit(rows["vector"]))
-                offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([rows["node"], rows["copies"], rows["vector"], pa.ListArray.from_arrays(offsets, leaf)], ["node", "copies", "vector", "leaves"])
+            lengths = pc.list_value_length(batch["vector"])
+            for size in pc.unique(lengths).to_pylist():
+                own_size = batch.filter(pc.equal(lengths, size))
+                first_leaf, forest = forests.value[size]
+                for rows in (own_size.slice(i, 2048) for i in range(0, len(own_size), 2048)):
+                    row, leaf = forest.leaves(_unit(rows["vector"]))
+                    offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([rows["node"], rows["copies"], rows["vector"], pa.ListArray.from_arrays(offsets, leaf + first_leaf)], ["node", "copies", "vector", "leaves"])
 
     indexed = nodes.select("node", "copies", "vector").mapInArrow(index, nodes.select("node", "copies", "vector").schema.add("leaves", ArrayType(LongType())))
     blocks = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))

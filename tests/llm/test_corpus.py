@@ -223,6 +223,12 @@ def test_one_of_near_copies_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == sorted([(0, a), (7, b), (7, d), (3, c), (0, ""), (0, "")])
 
 
+def test_embeddings_of_each_length_are_linked(spark):
+    rows = [(i, [float(i == j) for j in range(8)]) for i in range(8)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]), (13, [-1.0, 2.0])]
+    got = {x.vec_id: (x.n_links, x.component_id) for x in link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {i: (0, i) for i in range(8)} | {10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert remove_repeated_passages(none).count() == jaccard_groups(none).count() == scan_licences(none).count() == 0

@@ -22,16 +22,17 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _byte_table(separators: Iterable[int]) -> np.ndarray:
+def byte_table(separators: Iterable[int]) -> np.ndarray:
+    """For each byte, whether it belongs to a word."""
     table = np.ones(256, dtype=bool)
     table[list(separators)] = False
     return table
 
 
 #: Words between ASCII white space, case and punctuation kept.
-SPACED = _byte_table([0x20, *range(0x09, 0x0E)])
+SPACED = byte_table([0x20, *range(0x09, 0x0E)])
 #: Runs of ASCII letters, digits and all characters beyond ASCII.
-PLAIN = _byte_table(b for b in range(0x80) if not chr(b).isalnum())
+PLAIN = byte_table(b for b in range(0x80) if not chr(b).isalnum())
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -63,6 +64,12 @@ class Words:
         """Words from each word to the end of its text, itself included."""
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.start))
 
+    def texts(self, at: np.ndarray) -> pa.Array:
+        """The words with the given indices as an Arrow column."""
+        ends = np.append(0, np.cumsum(self.length[at]))
+        bytes = np.arange(ends[-1]) + np.repeat(self.start[at] - ends[:-1], self.length[at])
+        return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(self.data[bytes])])
+
     def text(self, i: int) -> str:
         return self.data[self.start[i] : self.start[i] + self.length[i]].tobytes().decode()
 

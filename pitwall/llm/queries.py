@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.collocations import collocations
 from pitwall.llm.contamination import find_leaks
 from pitwall.llm.embeddings import link_embeddings
 from pitwall.llm.jaccard import jaccard_groups
+from pitwall.llm.lexical_search import search
 from pitwall.llm.licences import scan_licences
 from pitwall.llm.mixing import mix_sources, rotating_weights
+from pitwall.llm.packing import load_vocabulary, pack
 from pitwall.llm.page_text import extract_text, learn_layouts
 from pitwall.llm.quality import learn_quality, score_quality
 from pitwall.llm.repeated_passages import remove_repeated_passages
@@ -85,3 +88,20 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet"), learn_layouts())
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    docs, benchmark = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return search(docs, benchmark)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2,048 tokens, with a checksum of its tokens."""
+    packed = pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), load_vocabulary())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(spark.read.parquet(f"{sf_dir}/documents.parquet"))

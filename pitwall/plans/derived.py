@@ -29,26 +29,34 @@ RACE_RESULTS_COLUMNS = [
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
                  constructors: DataFrame, created: dt.datetime | None = None) -> DataFrame:
     """One row per result whose race, circuit, driver and team all exist (inner joins)."""
-    race_places = races.select(
-        "race_id", "race_year", F.col("name").alias("race_name"),
-        F.col("race_timestamp").alias("race_date"), "circuit_id",
-    ).join(circuits.select("circuit_id", F.col("location").alias("circuit_location")),
-           "circuit_id", "inner")
-    people = drivers.select(
+    wide = with_places_and_teams(result_facts(results).join(driver_names(drivers), "driver_id"),
+                                 races, circuits, constructors)
+    return wide.select(*RACE_RESULTS_COLUMNS[:-1], load_time_literal(created).alias("created_date"))
+
+
+def result_facts(results: DataFrame, *also: str) -> DataFrame:
+    """The columns of results that the wide results take over, and `also`."""
+    return results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
+                          F.col("time").alias("race_time"), "points", "position", "file_date", *also)
+
+
+def driver_names(drivers: DataFrame, *also: Column) -> DataFrame:
+    """Drivers as the wide results name them, and `also`."""
+    return drivers.select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
-        F.col("nationality").alias("driver_nationality"),
+        F.col("nationality").alias("driver_nationality"), *also,
     )
+
+
+def with_places_and_teams(entries: DataFrame, races: DataFrame, circuits: DataFrame,
+                          constructors: DataFrame) -> DataFrame:
+    """Add race, circuit and team names to entries; those without any of the three are left out."""
+    places = races.select(
+        "race_id", "race_year", F.col("name").alias("race_name"),
+        F.col("race_timestamp").alias("race_date"), "circuit_id",
+    ).join(circuits.select("circuit_id", F.col("location").alias("circuit_location")), "circuit_id")
     teams = constructors.select("constructor_id", F.col("name").alias("team"))
-    facts = results.select(
-        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
-        F.col("time").alias("race_time"), "points", "position", "file_date",
-    )
-    wide = (
-        facts.join(race_places, "race_id", "inner")
-        .join(people, "driver_id", "inner")
-        .join(teams, "constructor_id", "inner")
-    )
-    return wide.select(*RACE_RESULTS_COLUMNS[:-1], load_time_literal(created).alias("created_date"))
+    return entries.join(places, "race_id").join(teams, "constructor_id")
 
 
 def _season_rank() -> Column:

@@ -62,9 +62,13 @@ def _up_to(raw: DataFrame, up_to: str | None) -> DataFrame:
 def drivers_table(raw: DataFrame, data_source: str = DEFAULT_SOURCE,
                   load_time: dt.datetime | None = None, up_to: str | None = None) -> DataFrame:
     """Current drivers: each driver's row from its latest delivery, with one name string."""
-    feed = FEEDS["drivers"]
     latest = latest_per_key(_up_to(raw, up_to).drop("url"), ["driverId"], ["file_date"])
-    shaped = latest.select(
+    return with_lineage(named_drivers(latest), data_source, None, load_time, FEEDS["drivers"].lineage_order)
+
+
+def named_drivers(raw: DataFrame) -> DataFrame:
+    """Delivered drivers under their processed column names, with one name string."""
+    return raw.select(
         F.col("driverId").alias("driver_id"),
         F.col("driverRef").alias("driver_ref"),
         "number",
@@ -74,7 +78,6 @@ def drivers_table(raw: DataFrame, data_source: str = DEFAULT_SOURCE,
         "nationality",
         "file_date",
     )
-    return with_lineage(shaped, data_source, None, load_time, feed.lineage_order)
 
 
 def results_deduplicated(raw: DataFrame) -> DataFrame:

@@ -34,14 +34,19 @@ def read_feed(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
     return read_dropped(spark, feeds_dir, feed)
 
 
+#: CSV as spreadsheets write it: quotes are doubled, and quoted text may span lines. An unquoted empty field is null
+#: but a quoted one is empty text; for that, no text may stand for null, so the option names a character that no text has.
+CSV = {"escape": '"', "multiLine": "true", "nullValue": "\ufffe"}
+
+
 def read_csv_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Typed CSV with a header line; columns bind by position."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(header=True, **CSV).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A folder of headerless CSV files read as one table."""
-    return spark.read.schema(schema).option("header", False).csv(path)
+    """A folder of headerless CSV files read as one table; scales by file count."""
+    return spark.read.schema(schema).options(header=False, **CSV).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -74,6 +79,14 @@ DROPS = {
     "qualifying": ("qualifying", read_json_multiline),
 }
 
+#: The same formats for catalog tables: source and options by reader.
+TABLE_FORMATS = {
+    read_csv_header: ("csv", {"header": "true", **CSV}),
+    read_csv_folder: ("csv", {"header": "false", **CSV}),
+    read_json_lines: ("json", {}),
+    read_json_multiline: ("json", {"multiLine": "true"}),
+}
+
 
 def read_dropped(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Every delivery of a feed from ``root/<file_date>/``; the folder's name gives ``file_date``.

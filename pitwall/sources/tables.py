@@ -25,6 +25,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path, sorted; hidden ones (leading dot or underscore) are left out."""
+    fs, p = _fs_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(name for name in names if name[0] not in "._")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed (its success marker is there)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -32,6 +32,14 @@ TEMPLATES = (
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "licensed under the gnu lesser general public license"),
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("boost", "distributed under the boost software license version 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("reserved", "all rights reserved"),
 )
 MIN_RUN = 2
@@ -105,23 +113,34 @@ class Automaton:
 
 
 def _chains(runs: list[tuple[int, int, set[tuple[int, int]]]], templates: list[tuple[str, int]]) -> list[tuple]:
-    """Spans from runs (end word, length, places in templates): of each template, runs in order and close together."""
-    chains: dict[int, list[list[int]]] = defaultdict(list)  # template: [first word, last word, place in template, words covered]
+    """Spans from runs (end word, length, places in templates): of each template, runs in order and close together.
+
+    Every run continues whichever earlier chain covers most with it, so words of
+    the template that stand in a gap don't lead a chain astray.
+    """
+    chains: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)  # template: (last word, place in template, words covered, first word)
+    near: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)  # those that later runs may still continue
     for end, length, places in runs:
         for t, place in sorted(places):
-            open_ = next((c for c in chains[t][-4:] if 0 < end - c[1] <= length + MAX_GAP and place > c[2]), None)
-            if open_ is None:
-                chains[t].append([end - length + 1, end, place, length])
-            else:
-                open_[3] += min(length, end - open_[1], place - open_[2])
-                open_[1:3] = end, place
-    best: dict[str, list[tuple]] = defaultdict(list)
+            near[t] = [c for c in near[t] if end - c[0] <= templates[t][1] + MAX_GAP]
+            chain = end, place, length, end - length + 1
+            for last, at, covered, first in near[t]:
+                if 0 < end - last <= length + MAX_GAP and place > at:
+                    chain = max(chain, (end, place, covered + min(length, end - last, place - at), first), key=lambda c: (c[2], -c[3]))
+            near[t].append(chain)
+            if chain[2] >= MIN_COVERED * templates[t][1]:
+                chains[t].append(chain)
+    spans = []
     for t, found in chains.items():
         label, size = templates[t]
-        for first, last, _, covered in found:
-            if covered >= MIN_COVERED * size:
-                best[label].append((first, last, covered / size))
-    return sorted((first, last, label, share) for label, spans in best.items() for first, last, share in spans)
+        apart: list[tuple[int, int, int]] = []  # words covered, first word, last word
+        for last, _, covered, first in found:
+            if not apart or first > apart[-1][2]:
+                apart.append((covered, first, last))
+            elif covered > apart[-1][0]:
+                apart[-1] = covered, first, last
+        spans += [(first, last, label, covered / size) for covered, first, last in apart]
+    return sorted(spans)
 
 
 def scan_licences(docs: DataFrame, id: str = "doc_id", text: str = "text", templates: Iterable[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:

@@ -19,7 +19,9 @@ from pitwall.llm.page_layouts import made_page
 
 TRAINING_PAGES = 800
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Attributes up to the end of a tag. A quote only opens a value right after its equals sign; nothing is read twice.
+_ATTRIBUTES = r"""((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))*+)(?:>|\Z)"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+){_ATTRIBUTES}", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(r"[A-Z]?[a-z]+")
 
@@ -27,8 +29,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements whose content is no text of the page. Without a closing tag, those of the first kind hold the rest of the page, as in browsers.
 _RAW = ("script", "style", "title", "textarea", "iframe", "noscript")
 _ASIDE = ("template", "svg", "math", "object", "select", "button", "canvas", "audio", "video")
-_ASIDE_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({"|".join(_RAW)})(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)|<(/?)({"|".join(_ASIDE)})(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I | re.S)
-_BLOCKS = ("article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "hr", "body", "html", "nav", "header", "footer", "aside", "form", "dialog", "center")
+_ASIDE_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({"|".join(_RAW)})(?=[\s/>]){_ATTRIBUTES}(?<!/>).*?(?:</\1\s*>|\Z)|<(/?)({"|".join(_ASIDE)})(?=[\s/>]){_ATTRIBUTES}""", re.I | re.S)
+_BLOCKS = frozenset(("article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "hr", "body", "html", "nav", "header", "footer", "aside", "form", "dialog", "center"))
 #: Elements that end an open one of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDERS = frozenset(("ul", "ol", "dl", "table"))
@@ -53,32 +55,59 @@ def _aside_ends(html: str, at: int) -> dict[int, int]:
     """Where the elements of _ASIDE end that begin from `at` on, by the end of their opening tags; unclosed ones are left out."""
     ends, opened = {}, {}
     for found in _ASIDE_TAG.finditer(html, at):
-        tag = (found[3] or "").lower()
-        if tag and not found[2]:
-            if not found[4].endswith("/"):
+        tag = (found[4] or "").lower()
+        if tag and not found[3]:
+            if not found[5].endswith("/"):
                 opened.setdefault(tag, []).append(found.end())
         elif opened.get(tag):
             ends[opened[tag].pop()] = found.end()
     return ends
 
 
+class _Open:
+    """Open elements from the outermost to the innermost, each with the block element that its text belongs to."""
+
+    def __init__(self) -> None:
+        self.stack = [("html", 0)]
+        self.at: dict[str, list[int]] = {}
+        self.blocks = [0]
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element of some tags stands, 0 if there is none."""
+        return max((self.at[tag][-1] for tag in tags if self.at.get(tag)), default=0)
+
+    def open(self, tag: str, node: int) -> None:
+        self.at.setdefault(tag, []).append(len(self.stack))
+        if tag in _BLOCKS:
+            self.blocks.append(len(self.stack))
+        self.stack.append((tag, node))
+
+    def close(self, depth: int) -> None:
+        """Close the element at a depth and all within it."""
+        while len(self.stack) > depth:
+            tag, _ = self.stack.pop()
+            self.at[tag].pop()
+            if tag in _BLOCKS:
+                self.blocks.pop()
+
+
 def read_page(html: str) -> Page:
-    """The block elements of a page, as forgivingly as browsers read it."""
-    page, stack, pieces, at, end = Page(), [("html", 0)], [], 0, len(html)
+    """The block elements of a page, as forgivingly as browsers read it, in time that grows with its length."""
+    page, opened, pieces, at, end = Page(), _Open(), [], 0, len(html)
     asides = None
 
     def close_text() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            page.texts.append((stack[-1][1], text))
+            page.texts.append((opened.stack[-1][1], text))
 
     while at < end:
         found = _MARKUP.search(html, at)
         piece = html[at : found.start()] if found else html[at:]
         pieces.append(piece)
-        if any(name == "a" for name, _ in stack[-3:]):
-            page.links[stack[-1][1]] += len(piece)
+        if any(name == "a" for name, _ in opened.stack[-3:]):
+            page.links[opened.stack[-1][1]] += len(piece)
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
@@ -95,30 +124,26 @@ def read_page(html: str) -> Page:
                 at = asides.get(at, at)
             pieces.append(" ")
         elif found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth and (tag in _BLOCKS or not any(name in _BLOCKS for name, _ in stack[depth + 1 :])):
+            depth = opened.last([tag])
+            if depth and (tag in _BLOCKS or depth > opened.blocks[-1]):
                 if tag in _BLOCKS:
                     close_text()
-                del stack[depth:]
+                opened.close(depth)
         elif tag in _BLOCKS:
             close_text()
-            closed = _CLOSES.get(tag, {"p"}) | {"p"}
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in closed:
-                    del stack[i:]
-                    break
-                if stack[i][0] in _BLOCKS and (tag not in _CLOSES or stack[i][0] in _HOLDERS):
-                    break
+            ended = opened.last(_CLOSES.get(tag, {"p"}) | {"p"})
+            if ended and ended > opened.last(_HOLDERS) if tag in _CLOSES else ended == opened.blocks[-1] > 0:
+                opened.close(ended)
             page.tag.append(tag)
-            page.parent.append(stack[-1][1])
+            page.parent.append(opened.stack[-1][1])
             page.names.append(found[3])
             page.links.append(0)
             if tag not in _VOID:
-                stack.append((tag, len(page.tag) - 1))
+                opened.open(tag, len(page.tag) - 1)
         elif tag in _VOID:
             pieces.append(" " if tag == "br" else "")
         else:
-            stack.append((tag, stack[-1][1]))
+            opened.open(tag, opened.stack[-1][1])
     close_text()
     return page
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,11 @@ from pitwall.llm import words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Fingerprints of windows this similar practically never differ in more bits.
-RADIUS = 24
+#: Fingerprints of windows this similar rarely differ in more bits; two independent ones hardly ever both do.
+RADIUS = 16
+PRINTS = 2
+#: Shingles are counted over the whole benchmark by so many values of a hash.
+COUNTED = 1 << 22
 #: Items looked for in one pass over the documents.
 BLOCK = 20_000
 #: Characters of scripts that put no space between words, and their punctuation.
@@ -30,22 +34,29 @@ def _plain_words(texts: pa.Array) -> words.Words:
 
 
 class _Items:
-    """Benchmark items by length, with an index of their fingerprints' blocks."""
+    """Benchmark items by length, with an index of their fingerprints' blocks.
 
-    def __init__(self, ids: list, texts: list[str | None]) -> None:
+    `shared` has the weight of each value of a shingle's hash in the whole
+    benchmark, so items are found alike whatever others are looked for with them.
+    """
+
+    def __init__(self, ids: list, texts: list[str | None], shared: np.ndarray) -> None:
         found = _plain_words(pa.array(texts, pa.string()))
         hashes, at = words.windows(found, SHINGLE)
         row = np.searchsorted(found.first, at, "right") - 1
         self.ids, self.sizes = ids, found.counts - SHINGLE + 1
-        self.known, counts = np.unique(hashes, return_counts=True)
-        self.weight = 1 / counts
+        self.known, self.shared = np.unique(hashes), shared
+        self.weight = self.weigh(self.known)
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.known & np.uint64(0xFFFFF)] = True
         self.bags = np.split(hashes, np.searchsorted(row, np.arange(1, len(ids))))
-        prints = np.array([fingerprints(bag, self.weigh(bag), np.zeros(1, dtype=np.int64), len(bag))[0] if len(bag) else 0 for bag in self.bags], dtype=np.uint64)
         lengths = np.array([len(bag) for bag in self.bags])
         self.lengths = np.unique(lengths[lengths > 0]).tolist()
-        self.prints = {size: (same := np.flatnonzero(lengths == size), prints[same]) for size in self.lengths}
+        self.index = {}
+        for size in self.lengths:
+            same = np.flatnonzero(lengths == size)
+            prints = [np.concatenate([fingerprints(self.bags[r], self.weigh(self.bags[r]), np.zeros(1, dtype=np.int64), size, k) for r in same]) for k in range(PRINTS)]
+            self.index[size] = same, [_BlockIndex(p) for p in prints]
         self._list_holders(hashes, row)
         self.short = {size: self._exact(found, size) for size in range(1, SHINGLE) if (found.counts == size).any()}
 
@@ -55,7 +66,7 @@ class _Items:
         pairs, self.times = np.unique(place * len(self.ids) + row, return_counts=True)
         self.holder = pairs % max(len(self.ids), 1)
         self.first_holder = np.searchsorted(pairs, np.arange(len(self.known) + 1) * len(self.ids))
-        self.total = np.bincount(row, self.weight[place], minlength=len(self.ids))
+        self.total = np.bincount(row, self.weigh(hashes), minlength=len(self.ids))
 
     @staticmethod
     def _exact(found: words.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,16 +87,36 @@ class _Items:
         return place
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
-        """Shingles that several items share weigh less, others 1."""
-        place = self.place(hashes)
-        return np.where(place >= 0, self.weight[place], 1.0) if len(self.known) else np.ones(len(hashes))
+        """Shingles that stand in the benchmark several times weigh less, others 1."""
+        return self.shared[hashes % np.uint64(COUNTED)]
+
+
+class _BlockIndex:
+    """Fingerprints by the values of RADIUS + 1 blocks of their bits: two within the radius agree in one at least."""
+
+    edges = np.array([64 * i // (RADIUS + 1) for i in range(RADIUS + 2)], dtype=np.uint64)
+
+    def __init__(self, prints: np.ndarray) -> None:
+        self.prints = prints
+        self.holds = np.zeros((RADIUS + 1, int((1 << np.diff(self.edges)).max()), len(prints)), dtype=bool)
+        for i, mark in enumerate(prints):
+            self.holds[np.arange(RADIUS + 1), self._values(mark), i] = True
 
+    def _values(self, mark: np.uint64) -> np.ndarray:
+        return (mark >> self.edges[:-1] & (np.uint64(1) << np.diff(self.edges)) - np.uint64(1)).astype(np.int64)
 
-def fingerprints(hashes: np.ndarray, weights: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each run of `size` shingles from `start`: the bits that most of their weight has set."""
+    def within(self, mark: np.uint64) -> np.ndarray:
+        """Indexes of the fingerprints that differ from one in RADIUS bits at most."""
+        near = np.flatnonzero(self.holds[np.arange(RADIUS + 1), self._values(mark)].any(axis=0))
+        return near[np.bitwise_count(self.prints[near] ^ mark) <= RADIUS]
+
+
+def fingerprints(hashes: np.ndarray, weights: np.ndarray, start: np.ndarray, size: int, number: int = 0) -> np.ndarray:
+    """SimHash of each run of `size` shingles from `start`: the bits that most of their weight has set. Each number gives an independent one."""
     low = start.min()
     part = slice(low, start.max() + size)
-    bits = (hashes[part, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
+    own = words.mix(hashes[part] + np.uint64(number)) if number else hashes[part]
+    bits = (own[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
     sums = np.vstack([np.zeros(64), np.cumsum((2.0 * bits - 1) * weights[part, None], axis=0)])
     return ((sums[start - low + size] - sums[start - low] > 1e-9) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
@@ -135,9 +166,9 @@ def _leaks(items: _Items, hashes: np.ndarray) -> dict[int, tuple[float, int, int
         start = np.flatnonzero(surplus[size:] - surplus[:-size] >= -1e-9) if size <= len(hashes) else ()
         if not len(start):
             continue
-        same, prints = items.prints[size]
-        for i, mark in zip(start.tolist(), fingerprints(hashes, weights, start, size)):
-            for r in same[np.bitwise_count(prints ^ mark) <= RADIUS].tolist():
+        same, indexes = items.index[size]
+        for i, *marks in zip(start.tolist(), *(fingerprints(hashes, weights, start, size, k) for k in range(PRINTS))):
+            for r in {r for index, mark in zip(indexes, marks) for r in same[index.within(mark)].tolist()}:
                 similar = _similarity(hashes[i : i + size], items.bags[r], items.weigh)
                 if similar >= SIMILARITY and similar > best.get(r, (0, 0, 0))[0]:
                     best[r] = similar, i, size + SHINGLE - 1
@@ -146,13 +177,30 @@ def _leaks(items: _Items, hashes: np.ndarray) -> dict[int, tuple[float, int, int
     return best
 
 
+def _shared_weights(benchmark: DataFrame) -> np.ndarray:
+    """For each value of a shingle's hash, 1 / the number of shingles in the benchmark that have it."""
+
+    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in words.chunks(batches):
+            hashes, _ = words.windows(_plain_words(chunk["text"]), SHINGLE)
+            slot, count = np.unique(hashes % np.uint64(COUNTED), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(count)], ["slot", "count"])
+
+    counted = benchmark.select("text").mapInArrow(slots, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count"))
+    several = counted.where("count > 1").toArrow()
+    weights = np.ones(COUNTED, dtype=np.float32)
+    weights[several["slot"].to_numpy()] = 1 / several["count"].to_numpy()
+    return weights
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: id, item, similarity, first_word, n_words.
 
     Every window of an item's length is compared with the items of that length:
-    first by SimHash fingerprints, which may differ in RADIUS bits, then by the
-    exact weighted similarity of their five-word shingles, which must reach
-    SIMILARITY. A document shorter than an
+    first by SimHash fingerprints, one of which may differ in RADIUS bits at
+    most, then by the exact weighted similarity of their five-word shingles,
+    which must reach SIMILARITY. Shingles that n places of the benchmark have
+    weigh 1 / n. A document shorter than an
     item is compared with it as a whole. Items of fewer than five words have no
     shingle and must stand in the document word by word. Words are runs of
     letters, digits and characters beyond ASCII, in lower case; in scripts that
@@ -163,8 +211,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id), (benchmark, item)))
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
-    def search(items: _Items, item_type: pa.DataType):
+    def search(sent: Broadcast[_Items], item_type: pa.DataType):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = sent.value
             for chunk in words.chunks(batches):
                 hashes, at = words.windows(found := _plain_words(chunk["text"]), SHINGLE)
                 first = np.searchsorted(at, found.first)
@@ -179,12 +228,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
 
     schema = f"id {kind}, item {item_kind}, similarity double, first_word long, n_words long"
     found, block = None, benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
+    shared = _shared_weights(block)  # 16 MB whatever the benchmark
     rows = block.toLocalIterator()
     while True:
         part = [row for _, row in zip(range(BLOCK), rows)]
         if part or found is None:
-            items = _Items([row["item"] for row in part], [row["text"] for row in part])
-            more = texts.mapInArrow(search(items, pa.int64() if item_kind in ("bigint", "int") else None), schema)
+            items = _Items([row["item"] for row in part], [row["text"] for row in part], shared)
+            more = texts.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(items), pa.int64() if item_kind in ("bigint", "int") else None), schema)
             found = more if found is None else found.unionByName(more)
         if len(part) < BLOCK:
             return found.withColumnsRenamed({"id": id, "item": item})

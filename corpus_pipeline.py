@@ -20,9 +20,13 @@ from pitwall.llm.stored import stored
 #: Column with the key of a row while a stage works on it.
 ROW = "row_key"
 
+#: Documents that Spark hands to Python at a time. Its own 10,000 would hold far more text than a task needs at once.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good, as the labels have it."""
+    _use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = score_quality(docs, learn_quality(docs, labels))
     return scored.where("quality >= 0.5").select(docs.columns)
@@ -30,6 +34,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80 % of their runs of five words, keep the one with the smallest id; a missing id comes first."""
+    _use_small_batches(spark)
     rows = _keyed(docs)
     groups = jaccard_groups(rows, id=ROW).join(rows.select(ROW, "doc_id"), ROW)
     first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW))[ROW].alias(ROW))
@@ -38,12 +43,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 20 words that stand earlier in the corpus; documents that lose all their words go."""
+    _use_small_batches(spark)
     cut = remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    _use_small_batches(spark)
     rows = _keyed(docs)
     leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id=ROW)
     return rows.join(stored(leaks.select(ROW).distinct(), "leaks"), ROW, "left_anti").select(docs.columns)
@@ -54,6 +61,12 @@ def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return in_training_order(mix_sources(docs, rotating_weights(docs, "source")))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, which holds for all its later work; a smaller one stays."""
+    if int(spark.conf.get(BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a key of each row, since ids may be missing or shared; stored, so that every reader sees the same keys."""
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")

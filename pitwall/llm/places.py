@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm import words
+
 PART_BYTES = 12 << 20
 FLUSH = 1 << 20
 
@@ -108,6 +110,12 @@ def repeated_places(sent: DataFrame, parts: int, later: bool, hashed: bool = Fal
     """
 
     def settle(rows: pa.Table) -> pa.Table:
+        try:
+            return settled(rows)
+        finally:
+            words.give_back_memory()
+
+    def settled(rows: pa.Table) -> pa.Table:
         known = unpack(rows.filter(rows["settled"]))
         ids, places, hashes = unpack(rows.filter(pc.invert(rows["settled"])))
         order, new = _groups(hashes)

@@ -8,6 +8,7 @@ batches and runs agree.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -153,3 +154,11 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = CH
             if b > a:
                 yield batch.slice(a, b - a)
         pa.default_memory_pool().release_unused()
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, where the C library can: Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

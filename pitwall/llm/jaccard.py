@@ -5,7 +5,7 @@ documents share no shingle with any pivot and lie at distance 1 from all. So the
 pivots of the first level are single shingles: a document belongs to the regions
 of its first shingles in an order that puts rare ones first, as many as it needs
 to meet every document within the distance. Inside a region a document is the
-pivot: all others are compared with it, and what it does not settle is compared
+pivot, in large ones several: all others are compared with them, and what they do not settle is compared
 again, as far as the triangle inequality over the distances to the pivot allows.
 """
 
@@ -28,6 +28,9 @@ from pitwall.session import shared_root
 CROWD = 5
 #: ... and at most so many count, the largest first, which bounds what every task gets to know.
 FREQUENT = 1 << 20
+#: Regions with more members than this have several pivots, so that few members of a large group are left for pairs.
+MANY = 32
+PIVOTS = 8
 #: Documents to fetch are told apart from others by so many values of a hash, before they move.
 SLOTS = 1 << 20
 #: Prefixes are far smaller than texts, so fewer parts hold them.
@@ -123,12 +126,13 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     crowded = regions_by(None).groupBy("region").count().where(F.col("count") > CROWD)
     crowded = crowded.orderBy(F.desc("count"), "region").limit(FREQUENT).select("region").toPandas()
     regions = regions_by(np.sort(crowded["region"].to_numpy(np.int64).view(np.uint64))).join(alike.select(F.col("first").alias("id"), "n"), "id")
-    pivots = regions.groupBy("region").agg(F.count("*").alias("together"), F.min("id").alias("pivot")).where("together > 1")
-    regions = regions.join(pivots, "region").select("region", "pivot", "id", "n", "place").checkpoint()
+    more = [F.when(F.count("*") > MANY, F.min_by("id", F.xxhash64("id", F.lit(k)))) for k in range(1, PIVOTS)]
+    pivots = regions.groupBy("region").agg(F.count("*").alias("together"), F.min("id").alias("pivot"), F.array_compact(F.array(*more)).alias("more")).where("together > 1")
+    regions = regions.join(pivots, "region").withColumn("leads", (F.col("id") == F.col("pivot")) | F.array_contains("more", F.col("id")))
+    regions = regions.select("region", "pivot", "id", "n", "place", "leads").checkpoint()
 
-    pivot = regions.where("id = pivot").alias("p")
-    first = regions.where("id <> pivot").alias("m").join(pivot, "region").where(_fits("p", "m", percent))
-    first = compared(first.select(F.col("m.pivot").alias("a"), F.col("m.id").alias("b")).distinct()).checkpoint()
+    first = regions.alias("m").join(regions.where("leads").alias("p"), "region").where((F.col("m.id") != F.col("p.id")) & _fits("p", "m", percent))
+    first = compared(first.select(F.least("m.id", "p.id").alias("a"), F.greatest("m.id", "p.id").alias("b")).distinct()).checkpoint()
     near = 100 * F.col("common") >= percent * F.col("either")
     found = components(first.where(near).select("a", "b"))
 

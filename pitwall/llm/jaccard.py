@@ -29,8 +29,8 @@ CROWD = 5
 #: ... and at most so many count, the largest first, which bounds what every task gets to know.
 FREQUENT = 1 << 20
 #: Regions with more members than this have several pivots, so that few members of a large group are left for pairs.
-MANY = 32
-PIVOTS = 8
+MANY = 200
+PIVOTS = 4
 #: Documents to fetch are told apart from others by so many values of a hash, before they move.
 SLOTS = 1 << 20
 #: Prefixes are far smaller than texts, so fewer parts hold them.

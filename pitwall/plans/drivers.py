@@ -20,7 +20,8 @@ from pitwall.operators.changes import (
     latest_per_key,
     upsert_columns,
 )
-from pitwall.operators.history import ExpiredVersionError, TableHistory, expire, spans, valid_at
+from pitwall.operators.history import ExpiredVersionError, expire, spans, valid_at
+from pitwall.operators.versions import VersionedTable
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import read_feed
 from pitwall.sources.tables import store
@@ -147,15 +148,15 @@ MERGE_TARGET_SCHEMA = ("driver_id bigint, dob date, forename string, surname str
                        "created_date date, updated_date date")
 
 
-def merge_into(history: TableHistory, raw: DataFrame, dates: list[str]) -> None:
+def merge_into(table: VersionedTable, raw: DataFrame, dates: list[str]) -> None:
     """Merge the given drivers deliveries, oldest first, each as one table version.
 
     The typed target is created (version 0, empty) if missing. A delivery with
     two different rows for one driver stops the run before it is merged.
     """
     spark = raw.sparkSession
-    if not history.exists():
-        history.start(spark.createDataFrame([], MERGE_TARGET_SCHEMA), "CREATE")
+    if not table.log():
+        table.commit(spark.createDataFrame([], MERGE_TARGET_SCHEMA), "create")
     rows = flattened(raw).select("driver_id", "dob", "forename", "surname", "file_date") \
         .where(F.col("file_date").isin(dates))
     bad = conflicting_keys(rows, ["driver_id"], ["file_date"]).agg(F.min("file_date")).first()[0]
@@ -163,25 +164,9 @@ def merge_into(history: TableHistory, raw: DataFrame, dates: list[str]) -> None:
         if bad is not None and d >= bad:
             raise ConflictingRowsError(f"drivers delivery {bad} holds different rows for one driver")
         source = rows.where(F.col("file_date") == d).drop("file_date").dropDuplicates()
-        merged = upsert_columns(history.current(), source, ["driver_id"],
+        merged = upsert_columns(table.read(), source, ["driver_id"],
                                 ["dob", "forename", "surname"], F.to_date(F.lit(d)))
-        history.commit(merged, f"MERGE {d}")
-
-
-def merge_history(raw: DataFrame) -> DataFrame:
-    """Versions of the merged driver table: one span per delivery that changed a row.
-
-    Every merge that matches a driver rewrites its ``updated_date``, so each
-    delivery carrying a driver starts a new version of that row.
-    """
-    rows = flattened(raw).select("driver_id", "dob", "forename", "surname", "file_date")
-    per = rows.dropDuplicates()
-    w = Window.partitionBy("driver_id").orderBy("file_date")
-    stamped = per.withColumn("created_date", F.to_date(F.first("file_date").over(w))).withColumn(
-        "updated_date", F.when(F.row_number().over(w) > 1, F.to_date("file_date"))
-    )
-    return spans(stamped, ["driver_id"], "file_date",
-                 ["dob", "forename", "surname", "created_date", "updated_date"])
+        table.commit(merged, f"merge-{d}")
 
 
 # Entry points over a folder of feed tables --------------------------------
@@ -221,6 +206,6 @@ def merge_driver_deliveries(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Merge every drivers delivery into a fresh typed table, one version per delivery."""
     raw = read_feed(spark, feeds_dir, "drivers")
     dates = sorted(r[0] for r in raw.select("file_date").distinct().collect())
-    history = TableHistory(spark, new_run_folder(spark, "driver-merges"), ["driver_id"])
-    merge_into(history, raw, dates)
-    return history.current()
+    table = VersionedTable(spark, new_run_folder(spark, "driver-merges"))
+    merge_into(table, raw, dates)
+    return table.read()

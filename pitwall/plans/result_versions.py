@@ -1,9 +1,7 @@
 """In-place changes to stored results, with versions, time travel and restore.
 
-The stored results table is kept as a row history (``TableHistory``): an
-update or delete records a new version that closes the changed rows and opens
-their new values, so any earlier version stays readable until it is expired
-and deleted rows can be brought back from it.
+The stored results keep every state (``VersionedTable``): an update or delete
+records the next one, so deleted rows can be brought back from an earlier one.
 """
 
 from __future__ import annotations
@@ -13,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import position_points
 from pitwall.operators.changes import delete_where, insert_missing, update_where
-from pitwall.operators.history import TableHistory, spans, valid_at
+from pitwall.operators.history import spans, valid_at
+from pitwall.operators.versions import VersionedTable
 from pitwall.plans.processed import Processed, rename, results_deduplicated
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS
@@ -23,48 +22,46 @@ KEYS = ["result_id", "race_id"]
 OUTPUT = ["result_id", "race_id", "driver_id", "position", "points"]
 
 
-def rescore_top_ten(history: TableHistory) -> int:
+def rescore_top_ten(table: VersionedTable) -> int:
     """Points become 11 minus position for top-ten finishes; other rows keep theirs."""
-    cur = history.current()
-    nxt = update_where(cur, F.col("position") <= 10, {"points": position_points("position")})
-    return history.commit(nxt, "UPDATE")
+    rescored = update_where(table.read(), F.col("position") <= 10, {"points": position_points("position")})
+    return table.commit(rescored, "update")
 
 
-def delete_low_finishes(history: TableHistory) -> int:
+def delete_low_finishes(table: VersionedTable) -> int:
     """Remove rows placed below tenth; unclassified rows (null position) stay."""
-    return history.commit(delete_where(history.current(), F.col("position") > 10), "DELETE")
+    return table.commit(delete_where(table.read(), F.col("position") > 10), "delete")
 
 
-def restore_deleted(history: TableHistory, version: int) -> int:
+def restore_deleted(table: VersionedTable, version: int) -> int:
     """Insert the rows of ``version`` whose key is gone now; present rows keep their values."""
-    nxt = insert_missing(history.current(), history.as_of(version), KEYS)
-    return history.commit(nxt, "RESTORE")
+    return table.commit(insert_missing(table.read(), table.read(version), KEYS), "restore")
 
 
-def _stored_results(spark: SparkSession, feeds_dir: str) -> TableHistory:
-    history = TableHistory(spark, new_run_folder(spark, "results-history"), KEYS)
-    history.start(Processed(spark, feeds_dir).results(), "CONVERT")
-    return history
+def _stored_results(spark: SparkSession, feeds_dir: str) -> VersionedTable:
+    table = VersionedTable(spark, new_run_folder(spark, "results-versions"), "race_id")
+    table.commit(Processed(spark, feeds_dir).results(), "create")
+    return table
 
 
 def rescore_top_ten_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    history = _stored_results(spark, feeds_dir)
-    rescore_top_ten(history)
-    return history.current().select(*OUTPUT)
+    table = _stored_results(spark, feeds_dir)
+    rescore_top_ten(table)
+    return table.read().select(*OUTPUT)
 
 
 def delete_low_finishes_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    history = _stored_results(spark, feeds_dir)
-    delete_low_finishes(history)
-    return history.current().select(*OUTPUT)
+    table = _stored_results(spark, feeds_dir)
+    delete_low_finishes(table)
+    return table.read().select(*OUTPUT)
 
 
 def restore_deleted_results_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    history = _stored_results(spark, feeds_dir)
-    delete_low_finishes(history)
-    rescore_top_ten(history)
-    restore_deleted(history, 0)
-    return history.current().select(*OUTPUT)
+    table = _stored_results(spark, feeds_dir)
+    delete_low_finishes(table)
+    rescore_top_ten(table)
+    restore_deleted(table, 0)
+    return table.read().select(*OUTPUT)
 
 
 def results_history(raw: DataFrame) -> DataFrame:

@@ -45,6 +45,8 @@ from pitwall.sources.feeds import DATED_FEEDS, FEEDS
 from pitwall.sources.readers import read_feed
 from pitwall.sources.tables import (
     finish_replacements,
+    folders_in,
+    path_exists,
     register_location,
     remove_own_folder,
     replace_stored,
@@ -172,12 +174,13 @@ class Warehouse:
                       presentation_db: str = "f1_presentation") -> None:
         """Drop both catalog databases and create them again over this warehouse.
 
-        Every table in them is external (it names its location), so dropping a
-        database removes only catalog entries, never files.
+        Every table in them is external (it names its location). Some catalogs
+        delete a dropped database's own folder, so that one holds no tables.
         """
+        folder = new_run_folder(self.spark, "catalog")
         for db, layer in ((processed_db, "processed"), (presentation_db, "presentation")):
             self.spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-            self.spark.sql(f"CREATE DATABASE {db} LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"CREATE DATABASE {db} LOCATION '{folder}/{layer}'")
 
     def register_catalog(self, processed_db: str = "f1_processed",
                          presentation_db: str = "f1_presentation") -> None:
@@ -547,14 +550,12 @@ def ingest_qualifying(spark, feeds_dir):
 def ingest_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the eight feeds of the newest results delivery D and report row counts.
 
-    Every other delivery is loaded first, in date order. That includes a
-    feed's deliveries dated after D (late lap times arrive one delivery after
-    their race), so each stored table ends with the same keys as a full load.
+    Earlier deliveries are loaded first. A feed's deliveries dated after D (late
+    lap times arrive one delivery after their race) are left for their own load.
     """
     wh = _fresh(spark)
-    dates = delivery_dates(spark, feeds_dir)
     newest = read_feed(spark, feeds_dir, "results").agg(F.max("file_date")).first()[0]
-    wh.apply_deliveries(feeds_dir, [d for d in dates if d != newest], steps=FEED_STEPS)
+    wh.apply_deliveries(feeds_dir, [d for d in delivery_dates(spark, feeds_dir) if d < newest], steps=FEED_STEPS)
     steps = wh.apply_deliveries(feeds_dir, [newest], steps=FEED_STEPS, count=True)
     return spark.createDataFrame(
         [(s.feed, s.rows_loaded, s.rows_stored) for s in steps],
@@ -578,14 +579,21 @@ def results_partitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def rebuild_layers(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Start empty layers and replay every delivery in date order; report row counts.
 
-    The previous layers are left in place (a new folder is used), so a
-    rebuild never deletes data it did not write itself.
+    Each rebuild has a numbered folder under ``root``. If the newest one stopped
+    part way, this call goes on with its first unfinished step; otherwise it
+    starts the next. Earlier layers stay in place, so a rebuild never deletes
+    data that it did not write itself.
     """
-    wh = Warehouse(spark, f"{root.rstrip('/')}/rebuild-{uuid.uuid4().hex[:12]}") \
-        if root else _fresh(spark)
+    root = (root or new_run_folder(spark, "rebuilds")).rstrip("/")
+    earlier = [f for f in folders_in(spark, root) if f.startswith("rebuild-")] if path_exists(spark, root) else []
+    wh = Warehouse(spark, f"{root}/{earlier[-1]}") if earlier else None
+    if wh is None or any(step == "rebuild" for _, step in wh.finished_steps()):
+        wh = Warehouse(spark, f"{root}/rebuild-{len(earlier):06d}")
     wh.reset_catalog()
-    wh.apply_deliveries(feeds_dir, delivery_dates(spark, feeds_dir))
+    dates = delivery_dates(spark, feeds_dir)
+    wh.apply_deliveries(feeds_dir, dates)
     wh.register_catalog()
+    wh.record_steps(dates[-1:], "rebuild")
     return wh.row_counts()
 
 
@@ -599,9 +607,12 @@ def load_delivery(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _presentation(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+    """A stored table after catching up with all deliveries but the newest, and then that one, which replaces only what it touches."""
     steps = STANDINGS_STEPS if table != "calculated_race_results" else CALCULATED_STEPS
     wh = _fresh(spark)
-    wh.apply_deliveries(feeds_dir, delivery_dates(spark, feeds_dir), steps=steps)
+    dates = delivery_dates(spark, feeds_dir)
+    wh.apply_deliveries(feeds_dir, dates[:-1], steps=steps)
+    wh.apply_deliveries(feeds_dir, dates[-1:], steps=steps)
     return wh.read(table)
 
 

@@ -7,6 +7,7 @@ FileSystem API on the JVM, never through the local disk of the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
@@ -32,6 +33,22 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name[0] not in "._")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def completed_folders(spark: SparkSession, path: str) -> list[tuple[str, dt.datetime]]:
+    """Folders under a path that hold a complete table, with the time it was completed."""
+    fs, root = _fs_path(spark, path)
+    done = []
+    for name in folders_in(spark, path):
+        mark = _fs_path(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")[1]
+        if fs.exists(mark):
+            done.append((name, dt.datetime.fromtimestamp(fs.getFileStatus(mark).getModificationTime() / 1000)))
+    return done
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed (its success marker is there)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -58,13 +75,6 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append rows by column position to a stored table; duplicates are kept."""
-    df.select(*[F.col(c) for c in df.columns[: len(columns)]]).toDF(*columns).write.mode(
-        "append"
-    ).parquet(path)
-
-
 def partition_column_last(df: DataFrame, by: str) -> DataFrame:
     """Move the partition column to the end, as positional inserts expect."""
     return df.select(*[c for c in df.columns if c != by], by)
@@ -153,13 +163,6 @@ def register_location(spark: SparkSession, name: str, path: str, schema: str,
         spark.catalog.recoverPartitions(name)
 
 
-def create_table_as(spark: SparkSession, name: str, df: DataFrame, path: str) -> None:
-    """Materialise a query as a new table; fails if the table already exists."""
-    if path_exists(spark, path):
-        raise FileExistsError(f"table {name} already exists at {path}")
-    df.write.mode("error").parquet(path)
-
-
 def store(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a result as a new stored table (failing if one exists) and read it back."""
     if path_exists(spark, path):

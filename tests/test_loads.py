@@ -127,3 +127,44 @@ def test_rebuild_declares_both_layers_in_the_catalog(spark, tmp_path):
     assert spark.table("f1_processed.results").count() == counts["results"]
     assert spark.table("f1_presentation.driver_standings").count() == counts["driver_standings"]
     assert counts["driver_standings"] == derived.driver_standings_report(spark, folder).count()
+
+
+def test_a_stopped_rebuild_goes_on_where_it_stopped(spark, tmp_path, monkeypatch):
+    folder, steps = data_dir("sf0.001"), []
+    load = Warehouse.load_fact
+
+    def until_laps(self, feeds_dir, name, *more, **options):
+        steps.append(name)
+        if name == "lap_times" and steps.count(name) == 1:
+            raise KeyboardInterrupt
+        return load(self, feeds_dir, name, *more, **options)
+
+    monkeypatch.setattr(Warehouse, "load_fact", until_laps)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.rebuild_layers(spark, folder, str(tmp_path))
+    counts = {r["table_name"]: r["row_count"] for r in warehouse.rebuild_layers(spark, folder, str(tmp_path)).collect()}
+    assert steps == ["results", "pit_stops", "lap_times", "lap_times", "qualifying"]
+    assert counts["driver_standings"] == derived.driver_standings_report(spark, folder).count()
+    assert [path.name for path in tmp_path.iterdir()] == ["rebuild-000000"]
+
+
+def test_a_delivery_keeps_the_files_of_other_seasons(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    dates = delivery_dates(spark, folder)
+    wh = Warehouse(spark, str(tmp_path / "w"))
+    wh.apply_deliveries(folder, dates[:-1], steps=warehouse.STANDINGS_STEPS)
+    files = lambda: {path.name: path.parent.name for path in Path(wh.path("driver_standings")).glob("race_year=*/*.parquet")}
+    before = files()
+    touched = {f"race_year={r[0]}" for r in wh.touched_seasons(folder, dates[-1:]).collect()}
+    wh.apply_deliveries(folder, dates[-1:], steps=warehouse.STANDINGS_STEPS)
+    after = files()
+    assert {season for name, season in before.items() if name not in after} == touched & set(before.values())
+    assert set(before.values()) - touched and data_rows(wh.read("driver_standings")) == data_rows(derived.driver_standings_report(spark, folder))
+
+
+def test_a_batch_leaves_later_deliveries_alone(spark):
+    folder = data_dir("sf0.01")
+    newest = read_feed(spark, folder, "results").agg(F.max("file_date")).first()[0]
+    stored = {r.feed: r.rows_stored for r in warehouse.ingest_batch(spark, folder).collect()}
+    p = Processed(spark, folder, up_to=newest)
+    assert stored["lap_times"] == p.lap_times().count() < Processed(spark, folder).lap_times().count()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from pitwall.operators.changes import (
     upsert_all,
     upsert_columns,
 )
-from pitwall.operators.history import ExpiredVersionError, TableHistory, expire, spans, valid_at
+from pitwall.operators.history import ExpiredVersionError, expire, spans, valid_at
+from pitwall.operators.versions import UnknownVersionError, VersionedTable
 from pitwall.plans.drivers import DriverHistory
-from pitwall.sources import tables
 from pitwall.sources.feeds import FEEDS
 
 
@@ -109,38 +108,31 @@ def test_spans_collapse_repeats(spark):
     assert rows(expire(out, "d3"), "valid_from") == [("d2",), ("d3",), ("d4",)]
 
 
-def test_table_history_versions_restore_and_expiry(spark, tmp_path):
-    history = TableHistory(spark, str(tmp_path / "t"), ["k"])
-    history.start(spark.createDataFrame([(1, 5), (2, 15), (3, None)], "k int, position int"))
-    history.commit(delete_where(history.current(), F.col("position") > 10), "DELETE")
-    assert rows(history.current(), "k") == [(1,), (3,)]
-    assert rows(history.as_of(0), "k") == [(1,), (2,), (3,)]
-    history.commit(insert_missing(history.current(), history.as_of(0), ["k"]), "RESTORE")
-    assert rows(history.current(), "k", "position") == sorted(
-        [(1, 5), (2, 15), (3, None)], key=repr)
-    log = rows(history.log(), "version", "operation", "rows_added", "rows_removed")
-    assert log == [(0, "CONVERT", 3, 0), (1, "DELETE", 0, 1), (2, "RESTORE", 1, 0)]
-    with pytest.raises(ExpiredVersionError):
-        history.as_of(7)
-
-
-def test_a_stopped_commit_is_repeated(spark, tmp_path, monkeypatch):
-    history = TableHistory(spark, str(tmp_path / "t"), ["k"])
-    history.start(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
-
-    def stop(spark, staging, path, by):  # as if the job died once the old files were gone
-        for file in Path(path).iterdir():
-            file.unlink()
-        raise KeyboardInterrupt
-
-    shorter = lambda h: delete_where(h.current(), F.col("k") == 2)
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(tables, "_copy_over", stop)
-        history.commit(shorter(history), "DELETE")
-    again = TableHistory(spark, str(tmp_path / "t"), ["k"])
-    assert again.commit(shorter(again), "DELETE") == 1
-    assert rows(again.current(), "k") == [(1,)] and rows(again.as_of(0), "k") == [(1,), (2,)]
-    assert rows(again.log(), "version", "rows_added", "rows_removed") == [(0, 2, 0), (1, 0, 1)]
+def test_versions_restore_and_changes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "k")
+    table.commit(spark.createDataFrame([(1, 5), (1, 5), (2, 15), (3, None)], "k long, position int"), "create")
+    table.commit(delete_where(table.read(), F.col("position") > 10), "delete")
+    assert rows(table.read(), "k") == [(1,), (1,), (3,)]
+    assert not list(tmp_path.glob("t/000001-delete/k=2"))
+    assert rows(table.read(0), "k") == [(1,), (1,), (2,), (3,)]
+    table.commit(insert_missing(table.read(), table.read(0), ["k"]), "restore")
+    assert rows(table.read(), "k", "position") == rows(table.read(0), "k", "position")
+    table.commit(table.read().dropDuplicates(), "dedupe")
+    assert rows(table.changes(2, 3), "k", "position", "copies") == [(1, 5, -1)]
+    assert [entry[:2] for entry in table.log()] == [(0, "create"), (1, "delete"), (2, "restore"), (3, "dedupe")]
+    with pytest.raises(UnknownVersionError):
+        table.read(7)
+
+
+def test_a_stopped_commit_changes_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), "create")
+    table.commit(delete_where(table.read(), F.col("k") == 2), "delete")
+    (tmp_path / "t/000001-delete/_SUCCESS").unlink()  # as if the job died before its end
+    again = VersionedTable(spark, str(tmp_path / "t"))
+    assert rows(again.read(), "k") == [(1,), (2,)]
+    assert again.commit(delete_where(again.read(), F.col("k") == 2), "delete") == 2
+    assert rows(again.read(), "k") == [(1,)] and rows(again.read(0), "k") == [(1,), (2,)]
 
 
 def test_drivers_can_be_read_from_the_cutoff_on(spark):
@@ -167,19 +159,18 @@ def test_column_functions(spark):
     assert [r["n"] for r in out] == ["Ann Lee", None, None, "C D"]
 
 
-def test_table_history_time_travel_and_retention(spark, tmp_path):
-    history = TableHistory(spark, str(tmp_path / "t"), ["k"])
-    history.start(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
-    history.commit(update_where(history.current(), F.col("k") == 1, {"v": F.lit("z")}), "UPDATE")
-    history.commit(delete_where(history.current(), F.col("k") == 2), "DELETE")
-    assert rows(history.as_of_time(dt.datetime.now()), "k", "v") == [(1, "z")]
-    with pytest.raises(ExpiredVersionError):
-        history.as_of_time(dt.datetime(2000, 1, 1))
+def test_time_travel_and_retention(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), "create")
+    table.commit(update_where(table.read(), F.col("k") == 1, {"v": F.lit("z")}), "update")
+    table.commit(delete_where(table.read(), F.col("k") == 2), "delete")
+    assert rows(table.read_at(dt.datetime.now()), "k", "v") == [(1, "z")]
+    with pytest.raises(UnknownVersionError):
+        table.read_at(dt.datetime(2000, 1, 1))
     with pytest.raises(ValueError):
-        history.expire(0)
-    horizon = history.expire(0, allow_short_retention=True)
-    assert horizon == 2
-    assert rows(history.rows(), "k", "v") == [(1, "z")]
-    with pytest.raises(ExpiredVersionError):
-        history.as_of(0)
-    assert rows(history.current(), "k", "v") == [(1, "z")]
+        table.expire(0)
+    assert table.expire(0, allow_short_retention=True) == 2
+    with pytest.raises(UnknownVersionError):
+        table.read(0)
+    assert rows(table.read(), "k", "v") == [(1, "z")]
+    assert table.commit(table.read(), "copy") == 3

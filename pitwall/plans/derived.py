@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import flag_when, load_time_literal, position_points
+from pitwall.operators.ranking import with_rank
 from pitwall.plans.processed import Processed
 from pitwall.session import new_run_folder
 from pitwall.sources.tables import store
@@ -59,25 +60,17 @@ def with_places_and_teams(entries: DataFrame, races: DataFrame, circuits: DataFr
     return entries.join(places, "race_id").join(teams, "constructor_id")
 
 
-def _season_rank() -> Column:
-    order = Window.partitionBy("race_year").orderBy(
-        F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last()
-    )
-    return F.rank().over(order)
-
-
 def season_standings(race_results_df: DataFrame, keys: list[str]) -> DataFrame:
     """Points, wins and competition rank per season for the given grouping.
 
-    The aggregate combines map-side; the rank window is partitioned by season
-    over already aggregated rows (one per driver or team), so no task sees raw
-    result rows.
+    The aggregate combines map-side, and a season's drivers may be ranked by many
+    tasks, so no task has to hold a whole season.
     """
     totals = race_results_df.groupBy("race_year", *keys).agg(
         F.sum("points").cast("double").alias("total_points"),
         F.count(flag_when(F.col("position") == 1)).alias("wins"),
     )
-    return totals.withColumn("rank", _season_rank())
+    return with_rank(totals, ["total_points", "wins"], ["race_year"])
 
 
 def driver_standings(race_results_df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import lap_time_ms
+from pitwall.operators.ranking import with_rank
 from pitwall.plans.processed import Processed
 from pitwall.session import shared_root
 
@@ -149,7 +150,7 @@ def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     so the output is drivers x dates per season by definition. It is built by
     joining each driver's season to that season's race dates from their first
     result on, then a running sum per driver and season (a window over at most
-    one season's dates) and a rank per (season, date).
+    one season's dates) and a rank per (season, date) over many tasks.
     """
     dated = results.join(races.select("race_id", "race_year", F.col("date").alias("race_date")),
                          "race_id")
@@ -171,10 +172,7 @@ def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     totals = filled.withColumn("points", F.sum("scored").over(running)).drop("scored")
-    rank = F.rank().over(
-        Window.partitionBy("race_year", "race_date").orderBy(F.col("points").desc_nulls_last())
-    )
-    return totals.withColumn("rank", rank)
+    return with_rank(totals, ["points"], ["race_year", "race_date"])
 
 
 def teammate_qualifying_duels(qualifying: DataFrame, races: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.ranking import with_rank
 from pitwall.plans.derived import calculated_results_frame
 
 MIN_DRIVER_FINISHES = 50
@@ -40,8 +41,7 @@ def dominant(calc: DataFrame, by: str, min_races: int, first_year: int | None =
 def ranked(calc: DataFrame, by: str, min_races: int, rank_name: str) -> DataFrame:
     """``dominant`` with a competition rank by mean, among the kept groups only."""
     kept = _stats(calc, [by]).where(F.col("total_races") >= min_races)
-    rank = F.rank().over(Window.orderBy(F.col("avg_points").desc_nulls_last()))
-    return kept.withColumn(rank_name, rank).orderBy(F.col("avg_points").desc_nulls_last())
+    return with_rank(kept, ["avg_points"], name=rank_name).orderBy(F.col("avg_points").desc_nulls_last())
 
 
 def top_by_year(calc: DataFrame, by: str, min_races: int, k: int) -> DataFrame:

@@ -18,8 +18,6 @@ SIMILARITY = 0.8
 #: Fingerprints of windows this similar rarely differ in more bits; two independent ones hardly ever both do.
 RADIUS = 16
 PRINTS = 2
-#: Shingles are counted over the whole benchmark by so many values of a hash.
-COUNTED = 1 << 22
 #: Items looked for in one pass over the documents.
 BLOCK = 20_000
 #: Characters of scripts that put no space between words, and their punctuation.
@@ -36,16 +34,19 @@ def _plain_words(texts: pa.Array) -> words.Words:
 class _Items:
     """Benchmark items by length, with an index of their fingerprints' blocks.
 
-    `shared` has the weight of each value of a shingle's hash in the whole
-    benchmark, so items are found alike whatever others are looked for with them.
+    `shared` has the shingles that stand several times in the whole benchmark, in
+    order, and their weights, so items are found alike whatever others are looked
+    for with them.
     """
 
-    def __init__(self, ids: list, texts: list[str | None], shared: np.ndarray) -> None:
+    def __init__(self, ids: list, texts: list[str | None], shared: tuple[np.ndarray, np.ndarray]) -> None:
         found = _plain_words(pa.array(texts, pa.string()))
         hashes, at = words.windows(found, SHINGLE)
         row = np.searchsorted(found.first, at, "right") - 1
         self.ids, self.sizes = ids, found.counts - SHINGLE + 1
         self.known, self.shared = np.unique(hashes), shared
+        self.often = np.zeros(1 << 20, dtype=bool)
+        self.often[shared[0] & np.uint64(0xFFFFF)] = True
         self.weight = self.weigh(self.known)
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.known & np.uint64(0xFFFFF)] = True
@@ -88,7 +89,12 @@ class _Items:
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
         """Shingles that stand in the benchmark several times weigh less, others 1."""
-        return self.shared[hashes % np.uint64(COUNTED)]
+        weights, (several, less) = np.ones(len(hashes)), self.shared
+        if len(several):
+            at = np.flatnonzero(self.often[hashes & np.uint64(0xFFFFF)])
+            near = np.minimum(np.searchsorted(several, hashes[at]), len(several) - 1)
+            weights[at] = np.where(several[near] == hashes[at], less[near], 1.0)
+        return weights
 
 
 class _BlockIndex:
@@ -177,20 +183,19 @@ def _leaks(items: _Items, hashes: np.ndarray) -> dict[int, tuple[float, int, int
     return best
 
 
-def _shared_weights(benchmark: DataFrame) -> np.ndarray:
-    """For each value of a shingle's hash, 1 / the number of shingles in the benchmark that have it."""
+def _shared_weights(benchmark: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand n > 1 times in the benchmark, and 1 / n; far fewer than the benchmark has words."""
 
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in words.chunks(batches):
-            hashes, _ = words.windows(_plain_words(chunk["text"]), SHINGLE)
-            slot, count = np.unique(hashes % np.uint64(COUNTED), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(count)], ["slot", "count"])
+            hashes, counts = np.unique(words.windows(_plain_words(chunk["text"]), SHINGLE)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
-    counted = benchmark.select("text").mapInArrow(slots, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count"))
-    several = counted.where("count > 1").toArrow()
-    weights = np.ones(COUNTED, dtype=np.float32)
-    weights[several["slot"].to_numpy()] = 1 / several["count"].to_numpy()
-    return weights
+    counted = benchmark.select("text").mapInArrow(shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    several = counted.where("n > 1").toArrow()
+    hashes = several["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], 1 / several["n"].to_numpy()[order]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -228,7 +233,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
 
     schema = f"id {kind}, item {item_kind}, similarity double, first_word long, n_words long"
     found, block = None, benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
-    shared = _shared_weights(block)  # 16 MB whatever the benchmark
+    shared = _shared_weights(block)
     rows = block.toLocalIterator()
     while True:
         part = [row for _, row in zip(range(BLOCK), rows)]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import lap_time_ms
 from pitwall.operators.ranking import with_rank
-from pitwall.plans.processed import Processed
+from pitwall.plans.processed import Processed, results_with_status
 from pitwall.session import shared_root
+from pitwall.sources.readers import feed_path
 
 
 def lap_time_stats(laps: DataFrame) -> DataFrame:
@@ -246,6 +247,25 @@ def unclassified_rate_by_team(results: DataFrame, races: DataFrame) -> DataFrame
     ).withColumn("rate", F.col("unclassified") / F.col("entries"))
 
 
+#: What the status of a car says when its machinery gave up.
+MECHANICAL_FAILURES = [
+    "engine", "gearbox", "transmission", "clutch", "hydraulics", "electrics", "cooling", "suspension", "brakes", "steering", "exhaust", "fuel pump",
+]
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Share of a team's entries per season that ended in a mechanical failure.
+
+    An entry whose status is missing or unknown counts as no failure. Entries
+    are counted by status code first, so codes are looked up for few rows.
+    """
+    failed = status.select(F.col("statusId").cast("string").alias("status_id"), F.lower(F.btrim("status")).isin(MECHANICAL_FAILURES).alias("failed"))
+    by_code = results.join(races.select("race_id", "race_year"), "race_id").groupBy("race_year", "constructor_id", "status_id").agg(F.count("*").alias("cars"))
+    return by_code.join(failed, "status_id", "left").groupBy("race_year", "constructor_id").agg(
+        F.sum("cars").alias("entries"), F.sum(F.when(F.col("failed"), F.col("cars")).otherwise(0)).alias("mechanical_failures"),
+    ).withColumn("failure_share", F.col("mechanical_failures") / F.col("entries"))
+
+
 def approx_lap_time_quantiles(laps: DataFrame, races: DataFrame,
                               accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit.
@@ -346,3 +366,23 @@ def approx_lap_time_quantiles_report(spark, feeds_dir: str) -> DataFrame:
 def approx_distinct_drivers_by_season_report(spark, feeds_dir: str) -> DataFrame:
     p = Processed(spark, feeds_dir)
     return approx_distinct_drivers_by_season(p.lap_times(), p.races())
+
+
+def constructor_reliability_report(spark, feeds_dir: str) -> DataFrame:
+    p = Processed(spark, feeds_dir)
+    return constructor_reliability(results_with_status(p.raw("results")), p.races(), spark.read.parquet(feed_path(feeds_dir, "status")))
+
+
+# The same result as DuckDB SQL over the processed tables, for cross-checking.
+CONSTRUCTOR_RELIABILITY_SQL = """
+SELECT a.race_year, r.constructor_id, count(*) AS entries, count(*) FILTER (WHERE failed) AS mechanical_failures,
+       count(*) FILTER (WHERE failed) / count(*) AS failure_share
+FROM p_results r JOIN p_races a ON a.race_id = r.race_id
+LEFT JOIN (
+  SELECT DISTINCT f.resultId, f.raceId, f.driverId, f.file_date, true AS failed
+  FROM results f JOIN status s ON f.statusId = CAST(s.statusId AS VARCHAR)
+  WHERE lower(trim(s.status)) IN ('engine', 'gearbox', 'transmission', 'clutch', 'hydraulics', 'electrics', 'cooling',
+                                  'suspension', 'brakes', 'steering', 'exhaust', 'fuel pump')) x
+  ON x.resultId = r.result_id AND x.raceId = r.race_id AND x.driverId = r.driver_id AND x.file_date = r.file_date
+GROUP BY a.race_year, r.constructor_id
+"""

@@ -80,9 +80,20 @@ def named_drivers(raw: DataFrame) -> DataFrame:
     )
 
 
-def results_deduplicated(raw: DataFrame) -> DataFrame:
-    """Within each delivery, one row per race and driver: the highest ``resultId``."""
-    return latest_per_key(raw.drop("statusId"), ["file_date", "raceId", "driverId"], ["resultId"])
+def results_deduplicated(raw: DataFrame, *also: str) -> DataFrame:
+    """Within each delivery, one row per race and driver: the highest ``resultId``.
+
+    The status code is left out unless ``also`` names it.
+    """
+    unused = [c for c in ("statusId",) if c not in also]
+    return latest_per_key(raw.drop(*unused), ["file_date", "raceId", "driverId"], ["resultId"])
+
+
+def results_with_status(raw: DataFrame) -> DataFrame:
+    """The rows that ``results_table`` keeps, each with its own ``status_id``."""
+    kept = results_deduplicated(raw.repartition("raceId"), "statusId")
+    latest = latest_per_key(kept, ["resultId", "raceId"], ["file_date"])
+    return rename(latest.withColumnRenamed("statusId", "status_id"), FEEDS["results"], ("status_id",))
 
 
 def results_table(raw: DataFrame, data_source: str = DEFAULT_SOURCE,

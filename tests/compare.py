@@ -8,7 +8,7 @@ import math
 import duckdb
 
 FEEDS = ["circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times",
-         "qualifying"]
+         "qualifying", "status"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

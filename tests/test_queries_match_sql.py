@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitwall.plans import derived, drivers, laps, quality, reports, result_versions, warehouse
+from pitwall.plans import championship, derived, drivers, laps, pace, quality, reports, result_versions, warehouse
 from pitwall.plans.duckdb_sql import FULL_RESULT_SQL, PARTIAL_RESULT_SQL, with_prelude
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -63,6 +63,26 @@ def test_matches_duckdb(spark, name):
     assert_same_rows(JOBS[name](spark, folder), folder, with_prelude(FULL_RESULT_SQL[name]))
 
 
+BESIDE_THEIR_SQL = [
+    (championship.title_deciders_report, championship.TITLE_DECIDERS_SQL),
+    (championship.winning_streaks_report, championship.WINNING_STREAKS_SQL),
+    (pace.undercuts_report, pace.UNDERCUTS_SQL),
+    (laps.constructor_reliability_report, laps.CONSTRUCTOR_RELIABILITY_SQL),
+    (quality.result_timing_check_report, quality.RESULT_TIMING_CHECK_SQL),
+    (quality.check_deliveries, quality.CHECK_DELIVERIES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(("job", "sql"), BESIDE_THEIR_SQL, ids=lambda x: getattr(x, "__name__", ""))
+def test_matches_the_sql_beside_it(spark, job, sql, scale):
+    columns = None
+    if scale == "odd" and job is quality.result_timing_check_report:
+        # A delivery there has two times for one lap, and the SQL may keep the other one.
+        columns = ["result_id", "race_id", "driver_id", "laps", "laps_recorded", "laps_agree", "fastest_lap_ms"]
+    assert_same_rows(job(spark, data_dir(scale)), data_dir(scale), with_prelude(sql), columns)
+
+
 STAMPED = {
     "race_results": derived.race_results_report,
     "race_classification": derived.race_classification_report,

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from pitwall.llm import words
 from pitwall.llm.components import components
 from pitwall.llm.rows import NO_ID
 from pitwall.llm.stored import stored
 
 TREES = 4
-#: Vectors that a leaf should hold; a leaf with more is compared block by block.
+#: Vectors that a leaf should hold. One with more than BLOCK is split again; if no split helps, it is compared block by block.
 LEAF, BLOCK = 512, 2048
-#: The splits are fitted to at most so many vectors; every vector is then indexed.
+#: The splits of a tree are fitted to about so many vectors at most; every vector is then indexed.
 SAMPLE = 1 << 15
 #: Vectors this close to a split go to both sides, as a part of the spread of random projections.
 SPILL = 0.2
@@ -25,25 +26,35 @@ SPILL = 0.2
 class Forest:
     """Trees of random splits. Each level of a tree has its own direction, each node its own threshold."""
 
-    def __init__(self, sample: np.ndarray, vectors: int, seed: int = 11) -> None:
-        dim = sample.shape[1]
-        self.depth = int(np.clip(np.ceil(np.log2(max(vectors, 1) / LEAF)), 0, np.log2(max(len(sample), 8) / 8)))
-        self.margin = SPILL / np.sqrt(dim)
-        self.directions = np.random.default_rng(seed).standard_normal((TREES, dim, self.depth))
+    def __init__(self, dim: int, thresholds: np.ndarray, seed: int) -> None:
+        self.thresholds, self.depth, self.margin = thresholds, thresholds.shape[1].bit_length() - 1, SPILL / np.sqrt(dim)
+        self.directions = np.random.default_rng(seed).standard_normal((len(thresholds), dim, self.depth))
         self.directions /= np.linalg.norm(self.directions, axis=1, keepdims=True)
-        self.thresholds = np.zeros((TREES, 1 << self.depth))
-        for tree in range(TREES):
+
+    @classmethod
+    def grown(cls, sample: np.ndarray, vectors: int, leaf: int, trees: int, seed: int) -> Forest:
+        """A forest for so many vectors, fitted to a sample of them.
+
+        A node whose vectors mostly lie close to the split would hand them to
+        both sides, so it passes all to its left side, where the next direction
+        has its turn.
+        """
+        depth = int(np.clip(np.ceil(np.log2(max(vectors, 1) / leaf)), 0, np.log2(max(len(sample), 8) / 8)))
+        forest = cls(sample.shape[1], np.full((trees if depth else 1, 1 << depth), np.inf), seed)
+        for thresholds, directions in zip(forest.thresholds, forest.directions):
             node = np.ones(len(sample), dtype=np.int64)
-            for level, along in enumerate((sample @ self.directions[tree]).T):
+            for level, along in enumerate((sample @ directions).T):
                 for n in range(1 << level, 2 << level):
-                    inside = node == n
-                    self.thresholds[tree, n] = np.median(along[inside]) if inside.any() else 0.0
-                node = 2 * node + (along >= self.thresholds[tree, node])
+                    inside = along[node == n]
+                    if len(inside) and np.mean(np.abs(inside - np.median(inside)) < forest.margin) < 0.5:
+                        thresholds[n] = np.median(inside)
+                node = 2 * node + (along >= thresholds[node])
+        return forest
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the leaves they belong to, one or more in each tree, in order of rows."""
         found = []
-        for tree in range(TREES):
+        for tree in range(len(self.thresholds)):
             row, node = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
             for along in (vectors @ self.directions[tree]).T:
                 off = along[row] - self.thresholds[tree, node]
@@ -100,7 +111,43 @@ def _links(rows: pa.Table, least: float) -> pa.Table:
     return pa.table({"node": ids[linked], "links": count[linked], "tie": ids[tie[linked]]})
 
 
-def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.95) -> DataFrame:
+def _split_large_leaves(indexed: DataFrame, leaf: int, block: int, sample: int) -> DataFrame:
+    """Give every leaf with more than `block` vectors a tree of its own, and its leaves again, as long as that at least halves them.
+
+    Trees travel to the vectors of their leaf by a join, since their number grows with the table.
+    """
+
+    def grow(rows: pa.Table) -> pa.Table:
+        name, count = rows["leaf"][0].as_py(), rows["count"][0].as_py()
+        tree = Forest.grown(_unit(rows["vector"]), count, leaf, trees=1, seed=name)
+        return pa.table({"leaf": [name], "thresholds": [tree.thresholds[0]]})
+
+    def route(batches):
+        for batch in batches:
+            for name in pc.unique(batch["leaf"]).to_pylist():
+                rows = batch.filter(pc.equal(batch["leaf"], name))
+                unit = _unit(rows["vector"])
+                row, node = Forest(unit.shape[1], rows["thresholds"][0].values.to_numpy()[None], seed=name).leaves(unit)
+                finer = words.mix(node.astype(np.uint64) + words.mix(np.array([name], dtype=np.uint64))) >> np.uint64(1)
+                offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, finer.view(np.int64))
+                yield pa.RecordBatch.from_arrays([rows["node"], rows["leaf"], rows["count"], lists], ["node", "leaf", "count", "finer"])
+
+    large = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where(F.col("count") > block)
+    while not (large := stored(large, "large-leaves")).isEmpty():
+        members = indexed.select("node", "vector", F.explode("leaves").alias("leaf")).join(large, "leaf")
+        sampled = members.where(F.pmod(F.xxhash64("node", "leaf"), "count") < sample)
+        trees = sampled.groupBy("leaf").applyInArrow(grow, "leaf long, thresholds array<double>")
+        routed = stored(members.join(stored(trees, "trees"), "leaf").mapInArrow(route, "node long, leaf long, count long, finer array<long>"), "finer-leaves")
+        moved = routed.groupBy("node").agg(F.collect_list("leaf").alias("split"), F.flatten(F.collect_list("finer")).alias("finer"))
+        leaves = F.when(F.col("split").isNull(), F.col("leaves")).otherwise(F.concat(F.array_except("leaves", "split"), "finer"))
+        indexed = stored(indexed.join(moved, "node", "left").select("node", "copies", "vector", leaves.alias("leaves")), "leaves")
+        parts = routed.select(F.explode("finer").alias("leaf"), F.col("count").alias("before")).groupBy("leaf").agg(F.count("*").alias("count"), F.max("before").alias("before"))
+        large = parts.where((F.col("count") > block) & (2 * F.col("count") <= F.col("before"))).drop("before")
+    return indexed
+
+
+def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.95, leaf: int = LEAF, block: int = BLOCK, sample: int = SAMPLE) -> DataFrame:
     """Links between vectors whose cosine is at least `least`: id, n_links, component_id, kept.
 
     n_links counts the other vectors linked directly, component_id is the
@@ -111,6 +158,10 @@ def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     null or a component that isn't finite link with nothing; others link with
     those of their own length, which have a forest to themselves. There is one
     row for each input row; rows that share an id share its component.
+
+    Leaves should hold `leaf` vectors; those with more than `block` are split
+    again, so the work for a vector hardly grows with the table. A tree's splits
+    are fitted to about `sample` vectors at most.
     """
     spark = vectors.sparkSession
     own = vectors.select(F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(vector).alias("vector"))
@@ -120,10 +171,10 @@ def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
 
     def grow(size: int, count: int) -> Forest:
         """Few vectors share one leaf, so there is nothing to fit."""
-        if count <= LEAF:
-            return Forest(np.zeros((0, size)), count)
-        sample = nodes.where(F.size("vector") == size).orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow()
-        return Forest(_unit(sample["vector"]), count)
+        if count <= leaf:
+            return Forest.grown(np.zeros((0, size)), count, leaf, TREES, seed=11)
+        some = nodes.where(F.size("vector") == size).orderBy(F.xxhash64("vector")).limit(sample).select("vector").toArrow()
+        return Forest.grown(_unit(some["vector"]), count, leaf, TREES, seed=11)
 
     sizes = nodes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("vectors")).orderBy("size").collect()
     forests = spark.sparkContext.broadcast({row["size"]: (number << 32, grow(row["size"], row["vectors"])) for number, row in enumerate(sizes)})
@@ -135,12 +186,13 @@ def link_embeddings(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
                 own_size = batch.filter(pc.equal(lengths, size))
                 first_leaf, forest = forests.value[size]
                 for rows in (own_size.slice(i, 2048) for i in range(0, len(own_size), 2048)):
-                    row, leaf = forest.leaves(_unit(rows["vector"]))
+                    row, place = forest.leaves(_unit(rows["vector"]))
                     offsets = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([rows["node"], rows["copies"], rows["vector"], pa.ListArray.from_arrays(offsets, leaf + first_leaf)], ["node", "copies", "vector", "leaves"])
+                    yield pa.RecordBatch.from_arrays([rows["node"], rows["copies"], rows["vector"], pa.ListArray.from_arrays(offsets, place + first_leaf)], ["node", "copies", "vector", "leaves"])
 
     indexed = nodes.select("node", "copies", "vector").mapInArrow(index, nodes.select("node", "copies", "vector").schema.add("leaves", ArrayType(LongType())))
-    blocks = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    indexed = _split_large_leaves(stored(indexed, "leaves"), leaf, block, sample)
+    blocks = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / block).alias("blocks"))
     placed = indexed.withColumn("leaf", F.explode("leaves")).join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vector"), "blocks"))
     met = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = met.withColumns({"one": F.least("block", "with"), "other": F.greatest("block", "with")})

@@ -1,7 +1,8 @@
 """Turn the stored documents into a training mix, stage by stage.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it
-kept. run() writes every stage's result to the session's shared folder, so a
+kept. Rows are judged one by one: they may lack an id or share it, and columns
+of their own come through unchanged, whatever their names. run() writes every stage's result to the session's shared folder, so a
 lost executor repeats one stage at most.
 """
 
@@ -25,15 +26,23 @@ BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely bad than good, as the labels have it."""
+    """Drop documents that are more likely bad than good, as the labels have it.
+
+    Missing and empty texts are scored like all others, and equal rows get equal
+    scores. Without labels to learn from, all stay.
+    """
     _use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_quality(docs, learn_quality(docs, labels))
-    return scored.where("quality >= 0.5").select(docs.columns)
+    scored = score_quality(_set_aside(docs, "quality"), learn_quality(docs, labels))
+    return _put_back(scored.where("quality >= 0.5").drop("quality"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id; a missing id comes first."""
+    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id; a missing id comes first.
+
+    One of several equal rows stays. Texts without words, missing ones too, are
+    no copies of each other, so all of them stay.
+    """
     _use_small_batches(spark)
     rows = _keyed(docs)
     groups = jaccard_groups(rows, id=ROW).join(rows.select(ROW, "doc_id"), ROW)
@@ -42,14 +51,22 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 20 words that stand earlier in the corpus; documents that lose all their words go."""
+    """Cut out runs of 20 words that stand earlier in the corpus; documents that lose all their words go.
+
+    Texts that had no words, missing ones too, stay as they are. Of equal rows
+    with 20 words or more, the later ones lose all. A column n_chars follows the
+    texts that are cut.
+    """
     _use_small_batches(spark)
-    cut = remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = remove_repeated_passages(_set_aside(docs, "n_words", "n_removed")).where("n_removed < n_words or n_words = 0")
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
+    return _put_back(cut.drop("n_words", "n_removed"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item, all equal rows alike; missing and empty texts contain none."""
     _use_small_batches(spark)
     rows = _keyed(docs)
     leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id=ROW)
@@ -57,7 +74,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the training run reads a document, in order of its position in the run."""
+    """One row for each time that the training run reads a document, in order of its position in the run.
+
+    Texts without words, missing ones too, are never read; equal rows are
+    documents of their own. The columns that describe the mix replace columns of
+    the same names.
+    """
     return in_training_order(mix_sources(docs, rotating_weights(docs, "source")))
 
 
@@ -67,6 +89,16 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
+def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """Rename own columns whose names a stage needs."""
+    return docs.withColumnsRenamed({c: f"own {c}" for c in docs.columns if c.lower() in names})
+
+
+def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Undo that, and restore the order of columns."""
+    return rows.withColumnsRenamed({f"own {c}": c for c in docs.columns}).select(docs.columns)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a key of each row, since ids may be missing or shared; stored, so that every reader sees the same keys."""
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")

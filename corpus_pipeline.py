@@ -100,7 +100,14 @@ def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key of each row, since ids may be missing or shared; stored, so that every reader sees the same keys."""
+    """The documents with a key of each row: their ids, if each has one of its own.
+
+    Otherwise rows are numbered and stored, so that every reader sees the same
+    numbers; that takes as much space as the documents do.
+    """
+    unfit = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if unfit.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 

@@ -1,6 +1,7 @@
 """Column-level building blocks (built-in Spark expressions only)."""
 
 from pitwall.functions.columns import (
+    RACE_GROUP,
     cast_to_schema,
     flag_when,
     full_name,
@@ -9,9 +10,11 @@ from pitwall.functions.columns import (
     position_points,
     start_timestamp,
     with_lineage,
+    with_race_group,
 )
 
 __all__ = [
+    "RACE_GROUP",
     "cast_to_schema",
     "flag_when",
     "full_name",
@@ -20,4 +23,5 @@ __all__ = [
     "position_points",
     "start_timestamp",
     "with_lineage",
+    "with_race_group",
 ]

@@ -3,7 +3,7 @@
 A ``Warehouse`` is a folder with two layers of Parquet tables:
 
 * ``processed``: the eight feeds, dimensions replaced whole, facts upserted by
-  key and partitioned by race;
+  key and partitioned by groups of races;
 * ``presentation``: wide race results and both standings (partitioned by
   season) and the calculated scores table.
 
@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import position_points, with_lineage
+from pitwall.functions import position_points, with_lineage, with_race_group
 from pitwall.operators.changes import ConflictingRowsError, latest_per_key, upsert_all
 from pitwall.plans import derived
 from pitwall.plans.processed import (
@@ -60,7 +60,7 @@ PRESENTATION_TABLES = ["race_results", "driver_standings", "constructor_standing
 PRESENTATION_PARTITIONS = {"race_results": "race_year", "driver_standings": "race_year",
                            "constructor_standings": "race_year"}
 
-PARTITION_TYPES = {"race_id": "bigint", "race_year": "int"}
+PARTITION_TYPES = {"race_year": "int"}
 
 CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
                       "points", "calculated_points", "created_date", "updated_date"]
@@ -70,10 +70,6 @@ CALCULATED_SCHEMA = (
     "updated_date timestamp"
 )
 
-
-#: With more touched partitions than this, they are joined instead of listed in a filter.
-LISTED_PARTITIONS = 1000
-
 FEED_STEPS = list(FEEDS)
 DIMENSION_STEPS = ["circuits", "races", "constructors", "drivers"]
 STANDINGS_STEPS = [*DIMENSION_STEPS, "results", "race_results", "standings"]
@@ -123,19 +119,21 @@ class Warehouse:
         return table_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        """A stored table with its columns in their published order.
+        """A stored table with its columns in their published order."""
+        df = self.read_files(table)
+        # Partition values come back from folder names with an inferred
+        # type; give them their declared type again.
+        return df.select(*[F.col(c).cast(PARTITION_TYPES[c]).alias(c) if c in PARTITION_TYPES else c
+                           for c in self.columns(table, df)])
+
+    def read_files(self, table: str) -> DataFrame:
+        """A stored table as its files hold it, partition column included.
 
         The file listing of a table is kept until the table is written again,
-        so repeated reads in one load do not list thousands of partition
-        folders again.
+        so repeated reads in one load do not list its partition folders again.
         """
         if table not in self._listed:
-            df = self.spark.read.parquet(self.path(table))
-            # Partition values come back from folder names with an inferred
-            # type; give them their declared type again.
-            typed = [F.col(c).cast(PARTITION_TYPES[c]).alias(c) if c in PARTITION_TYPES else c
-                     for c in self.columns(table, df)]
-            self._listed[table] = df.select(*typed)
+            self._listed[table] = self.spark.read.parquet(self.path(table))
         return self._listed[table]
 
     def written(self, table: str) -> None:
@@ -281,22 +279,17 @@ class Warehouse:
         if bad is not None:
             staged = staged.where(F.col("file_date") < F.lit(bad))
             staged_rows = staged.count()
-        source = with_lineage(latest_per_key(staged, keys, ["file_date"]).select(
+        source = with_race_group(with_lineage(latest_per_key(staged, keys, ["file_date"]).select(
             *feed.processed_names, "file_date"), self.data_source, None, load_time,
-            feed.lineage_order)
+            feed.lineage_order))
         loaded = staged_rows if bad is None else None
         if staged_rows == 0:
             pass
         elif not self.exists(name):
             write_table(source, self.path(name), by, "overwrite")
         else:
-            target = self.read(name)
-            touched = source.select(by).distinct()
-            listed = [r[0] for r in touched.limit(LISTED_PARTITIONS + 1).collect()]
-            if len(listed) <= LISTED_PARTITIONS:  # then the scan reads their folders only
-                affected = target.where(F.col(by).isin(listed))
-            else:
-                affected = target.join(touched, by, "left_semi")
+            touched = [r[0] for r in with_race_group(staged.select("race_id")).select(by).distinct().collect()]
+            affected = self.read_files(name).where(F.col(by).isin(touched))
             if newer_only:
                 stale = source.alias("s").join(
                     affected.select(*keys, F.col("file_date").alias("_stored")), keys

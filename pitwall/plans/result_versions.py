@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions import position_points
+from pitwall.functions import RACE_GROUP, position_points, with_race_group
 from pitwall.operators.changes import delete_where, insert_missing, update_where
 from pitwall.operators.history import spans, valid_at
 from pitwall.operators.versions import VersionedTable
@@ -39,8 +39,8 @@ def restore_deleted(table: VersionedTable, version: int) -> int:
 
 
 def _stored_results(spark: SparkSession, feeds_dir: str) -> VersionedTable:
-    table = VersionedTable(spark, new_run_folder(spark, "results-versions"), "race_id")
-    table.commit(Processed(spark, feeds_dir).results(), "create")
+    table = VersionedTable(spark, new_run_folder(spark, "results-versions"), RACE_GROUP)
+    table.commit(with_race_group(Processed(spark, feeds_dir).results()), "create")
     return table
 
 

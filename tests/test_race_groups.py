@@ -33,3 +33,10 @@ def test_a_load_of_many_races_writes_few_folders(spark, tmp_path):
 def test_ids_far_apart_share_folders_too(spark):
     far = spark.range(20_000).select((F.col("id") * 1_000_003 - 5_000_000).alias("race_id"))
     assert with_race_group(far).select("race_id_group").distinct().count() <= 512
+
+
+def test_every_version_of_stored_results_has_few_folders(spark):
+    table = result_versions._stored_results(spark, data_dir("sf0.01"))
+    result_versions.delete_low_finishes(table)
+    races = table.read().select("race_id").distinct().count()
+    assert all(len(folders_in(spark, path)) <= races // 50 for path in table.written.values())

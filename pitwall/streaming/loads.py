@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.functions import RACE_GROUP, with_race_group
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.tables import replace_stored, table_exists, write_table
@@ -70,22 +71,22 @@ def stream_lap_leaders_into(warehouse: Warehouse, landing_dir: str, checkpoint:
                             available_now: bool = True) -> StreamingQuery:
     """Keep the lap leaders table current from streamed lap times.
 
-    Each micro-batch upserts its laps, then recomputes the leaders of the races
-    it touched from the stored laps, so a late or corrected lap from any later
-    delivery is counted. Leaders are stored partitioned by race.
+    Each micro-batch upserts its laps, then recomputes the leaders of the groups
+    of races it touched from the stored laps, so a late or corrected lap from any
+    later delivery is counted. Leaders are stored by the same groups.
     """
     spark = warehouse.spark
     path = f"{warehouse.root}/presentation/{LEADERS_TABLE}"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         warehouse.upsert_fact("lap_times", batch, newer_only=True)
-        touched = batch.select(F.col("raceId").alias("race_id")).distinct()
-        laps = warehouse.read("lap_times").join(touched, "race_id", "left_semi")
-        leaders = lap_leaders(laps)
+        touched = with_race_group(batch.select(F.col("raceId").alias("race_id"))).select(RACE_GROUP).distinct()
+        laps = warehouse.read_files("lap_times").join(touched, RACE_GROUP, "left_semi")
+        leaders = with_race_group(lap_leaders(laps))
         if table_exists(spark, path):
-            replace_stored(spark, leaders, path, warehouse.staging_root, "race_id")
+            replace_stored(spark, leaders, path, warehouse.staging_root, RACE_GROUP)
         else:
-            write_table(leaders, path, "race_id")
+            write_table(leaders, path, RACE_GROUP)
 
     stream = delivery_stream(spark, landing_dir, "lap_times", max_files_per_trigger)
     return _run(stream, upsert, checkpoint, available_now)

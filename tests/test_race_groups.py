@@ -40,3 +40,14 @@ def test_every_version_of_stored_results_has_few_folders(spark):
     result_versions.delete_low_finishes(table)
     races = table.read().select("race_id").distinct().count()
     assert all(len(folders_in(spark, path)) <= races // 50 for path in table.written.values())
+
+
+def test_streamed_leaders_keep_the_races_beside_a_late_lap(spark, tmp_path):
+    wh, landing = Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "landing")
+    for races, delivery, driver in ((range(1, 300), "2021-03-21", 1), ([7], "2021-03-28", 2)):
+        laps(spark, races, delivery, driver).write.mode("append").partitionBy("file_date").parquet(landing)
+        stream_lap_leaders_into(wh, landing, str(tmp_path / "checkpoint"))
+    leaders = f"{wh.root}/presentation/lap_leaders"
+    found = sorted((r.race_id, r.driver_id) for r in spark.read.parquet(leaders).collect())
+    assert found == sorted([*((race, 1) for race in range(1, 300)), (7, 2)])
+    assert len(folders_in(spark, leaders)) == 3

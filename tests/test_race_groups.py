@@ -51,3 +51,11 @@ def test_streamed_leaders_keep_the_races_beside_a_late_lap(spark, tmp_path):
     found = sorted((r.race_id, r.driver_id) for r in spark.read.parquet(leaders).collect())
     assert found == sorted([*((race, 1) for race in range(1, 300)), (7, 2)])
     assert len(folders_in(spark, leaders)) == 3
+
+
+@pytest.mark.parametrize(("rows_per_task", "tasks"), [(10, 30), (1000, None)])
+def test_large_feeds_get_more_tasks(spark, monkeypatch, rows_per_task, tasks):
+    monkeypatch.setattr(processed, "ROWS_PER_TASK", rows_per_task)
+    table = processed.fact_table("lap_times", laps(spark, range(300), "2021-03-21"))
+    assert table.count() == 300
+    assert table.rdd.getNumPartitions() == tasks if tasks else table.rdd.getNumPartitions() <= 8

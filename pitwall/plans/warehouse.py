@@ -25,7 +25,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import position_points, with_lineage, with_race_group
@@ -47,6 +47,7 @@ from pitwall.sources.tables import (
     finish_replacements,
     folders_in,
     path_exists,
+    place_table,
     register_location,
     remove_own_folder,
     replace_stored,
@@ -225,34 +226,34 @@ class Warehouse:
         stored = self.read(name).count() if count else None
         return StepResult(name, stored, stored)
 
-    def _collapse(self, name: str, raw: DataFrame) -> tuple[str, str | None, int]:
-        """Per key and delivery, one row; flag deliveries with differing rows.
+    def _stage(self, name: str, raw: DataFrame, load_time: dt.datetime | None) -> tuple[str, str | None, int]:
+        """Write each key's row of its latest delivery to a staging folder, partitioned as the stored table.
 
-        Returns the staged folder, the first conflicting delivery (if any) and
-        the number of staged rows, from one pass over the staged copy.
-        Staging cuts the lineage: the check and the upsert both read it.
+        Returns the folder, the first delivery that holds different rows for one
+        key (if any) and the number of rows that the deliveries had after their
+        repeats were merged. One exchange, on the partition column, serves all
+        steps and the write.
         """
         feed = FEEDS[name]
-        keys = list(feed.keys)
+        keys = [feed.partition_by, *feed.keys]
+        rows = with_race_group(rename(raw, feed)).repartition(feed.partition_by)
         if name == "results":
-            raw = results_deduplicated(raw.repartition("raceId"))
-        else:
-            raw = raw.repartition("raceId")
-        renamed = rename(raw, feed)
-        rest = [c for c in renamed.columns if c not in keys and c != "file_date"]
-        per = renamed.groupBy(*keys, "file_date").agg(
-            F.min(F.struct(*rest)).alias("_lo"), F.max(F.struct(*rest)).alias("_hi")
-        )
-        staged = per.select(*keys, "file_date", *[F.col(f"_hi.{c}").alias(c) for c in rest],
-                            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
-        folder = f"{self.staging_root}/collapse-{name}-{uuid.uuid4().hex[:12]}"
-        staged.write.mode("overwrite").parquet(folder)
-        summary = self.spark.read.parquet(folder).agg(
-            F.min(F.when(F.col("_conflict"), F.col("file_date"))).alias("bad"),
-            F.count(F.lit(1)).alias("rows"),
-        ).first()
-        bad = summary["bad"] if name != "results" else None
-        return folder, bad, summary["rows"]
+            rows = latest_per_key(rows, [feed.partition_by, "file_date", "race_id", "driver_id"], ["result_id"])
+        rest = [c for c in rows.columns if c not in keys and c != "file_date"]
+        newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in ("file_date", *rest)])
+        rows = rows.withColumns({"_place": F.row_number().over(newest_first),
+                                 "_above": F.lag(F.struct("file_date", *rest)).over(newest_first)})
+        first = (F.col("_place") == 1) | ~F.col("_above.file_date").eqNullSafe(F.col("file_date"))
+        conflict = ~first & ~F.col("_above").eqNullSafe(F.struct("file_date", *rest))
+        seen = Observation()
+        latest = rows.observe(seen, F.count_if(first).alias("rows"), F.min(F.when(conflict, F.col("file_date"))).alias("bad")).where(
+            F.col("_place") == 1)
+        source = with_lineage(latest.select(*feed.processed_names, "file_date", feed.partition_by),
+                              self.data_source, None, load_time, feed.lineage_order)
+        folder = f"{self.staging_root}/load-{name}-{uuid.uuid4().hex[:12]}"
+        source.write.partitionBy(feed.partition_by).parquet(folder)
+        found = seen.get
+        return folder, found.get("bad") if name != "results" else None, found.get("rows", 0)
 
     def load_fact(self, feeds_dir: str, name: str, dates: list[str],
                   load_time: dt.datetime | None = None, count: bool = False,
@@ -274,21 +275,18 @@ class Warehouse:
         self.recover()
         feed = FEEDS[name]
         keys, by = list(feed.keys), feed.partition_by
-        folder, bad, staged_rows = self._collapse(name, raw)
-        staged = self.spark.read.parquet(folder).drop("_conflict")
+        folder, bad, rows = self._stage(name, raw, load_time)
+        loaded = rows if bad is None else None
         if bad is not None:
-            staged = staged.where(F.col("file_date") < F.lit(bad))
-            staged_rows = staged.count()
-        source = with_race_group(with_lineage(latest_per_key(staged, keys, ["file_date"]).select(
-            *feed.processed_names, "file_date"), self.data_source, None, load_time,
-            feed.lineage_order))
-        loaded = staged_rows if bad is None else None
-        if staged_rows == 0:
+            remove_own_folder(self.spark, folder)
+            folder, _, rows = self._stage(name, raw.where(F.col("file_date") < F.lit(bad)), load_time)
+        if rows == 0:
             pass
         elif not self.exists(name):
-            write_table(source, self.path(name), by, "overwrite")
+            place_table(self.spark, folder, self.path(name), by)
         else:
-            touched = [r[0] for r in with_race_group(staged.select("race_id")).select(by).distinct().collect()]
+            source = self.spark.read.parquet(folder)
+            touched = [r[0] for r in source.select(by).distinct().collect()]
             affected = self.read_files(name).where(F.col(by).isin(touched))
             if newer_only:
                 stale = source.alias("s").join(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.functions import with_race_group
-from pitwall.plans import processed, result_versions
+from pitwall.plans import processed, result_versions, warehouse
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.tables import folders_in
@@ -30,6 +30,23 @@ def test_a_load_of_many_races_writes_few_folders(spark, tmp_path):
     assert wh.read("lap_times").count() == 1000
 
 
+def test_a_first_load_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    def write_again(*args, **kwargs):
+        raise AssertionError("the staged rows are written again")
+
+    monkeypatch.setattr(warehouse, "write_table", write_again)
+    monkeypatch.setattr(warehouse, "replace_stored", write_again)
+    wh = Warehouse(spark, str(tmp_path))
+    assert wh.upsert_fact("lap_times", laps(spark, range(1, 300), "2021-03-21"), count=True).rows_stored == 299
+
+
+def test_a_first_load_replaces_what_an_unfinished_one_left(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    (tmp_path / "processed" / "lap_times" / "_temporary").mkdir(parents=True)
+    wh.upsert_fact("lap_times", laps(spark, range(1, 300), "2021-03-21"))
+    assert wh.exists("lap_times") and wh.read("lap_times").count() == 299
+
+
 def test_ids_far_apart_share_folders_too(spark):
     far = spark.range(20_000).select((F.col("id") * 1_000_003 - 5_000_000).alias("race_id"))
     assert with_race_group(far).select("race_id_group").distinct().count() <= 512

@@ -65,16 +65,18 @@ def load_files(spark: SparkSession, root: str, database: str = FILES_DATABASE, w
     """
     register_file_tables(spark, root, database)
     warehouse = warehouse or Warehouse(spark, new_run_folder(spark, "warehouse"))
-    dates = folders_in(spark, root)
+    last = folders_in(spark, root)[-1]
     newest = spark.table(f"{database}.results").agg(F.max("file_date")).first()[0]
     out = []
     for name, feed in FEEDS.items():
-        read = control_totals(spark.table(f"{database}.{name}")).first()
+        rows = spark.table(f"{database}.{name}")
+        read = control_totals(rows).first()
         try:
             if feed.mode == "upsert":
-                stored = warehouse.load_fact(root, name, dates, count=True).rows_stored
+                # These rows have their delivery date from the partition; cutting it out of the path of each row takes longer than reading it.
+                stored = warehouse.upsert_fact(name, rows, count=True).rows_stored
             else:
-                stored = warehouse.load_dimension(root, name, dates[-1] if feed.dated else newest, count=True).rows_stored
+                stored = warehouse.load_dimension(root, name, last if feed.dated else newest, count=True).rows_stored
         except ConflictingRowsError:
             stored = None
         out.append((name, *read, stored))

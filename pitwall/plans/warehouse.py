@@ -240,14 +240,16 @@ class Warehouse:
         if name == "results":
             rows = latest_per_key(rows, [feed.partition_by, "file_date", "race_id", "driver_id"], ["result_id"])
         rest = [c for c in rows.columns if c not in keys and c != "file_date"]
-        newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in ("file_date", *rest)])
-        rows = rows.withColumns({"_place": F.row_number().over(newest_first),
-                                 "_above": F.lag(F.struct("file_date", *rest)).over(newest_first)})
-        first = (F.col("_place") == 1) | ~F.col("_above.file_date").eqNullSafe(F.col("file_date"))
-        conflict = ~first & ~F.col("_above").eqNullSafe(F.struct("file_date", *rest))
+        # A window for each race, since one for each key would hold a single row and cost more than it does.
+        key = F.struct(*feed.keys)
+        newest_first = Window.partitionBy(feed.partition_by, "race_id").orderBy(
+            *[k for k in feed.keys if k != "race_id"], *[F.desc(c) for c in ("file_date", *rest)])
+        rows = rows.withColumn("_above", F.lag(F.struct(key.alias("key"), "file_date", *rest)).over(newest_first))
+        newest = ~F.col("_above.key").eqNullSafe(key)
+        first = newest | ~F.col("_above.file_date").eqNullSafe(F.col("file_date"))
+        conflict = ~first & ~F.col("_above").eqNullSafe(F.struct(key.alias("key"), "file_date", *rest))
         seen = Observation()
-        latest = rows.observe(seen, F.count_if(first).alias("rows"), F.min(F.when(conflict, F.col("file_date"))).alias("bad")).where(
-            F.col("_place") == 1)
+        latest = rows.observe(seen, F.count_if(first).alias("rows"), F.min(F.when(conflict, F.col("file_date"))).alias("bad")).where(newest)
         source = with_lineage(latest.select(*feed.processed_names, "file_date", feed.partition_by),
                               self.data_source, None, load_time, feed.lineage_order)
         folder = f"{self.staging_root}/load-{name}-{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import with_race_group
@@ -40,6 +41,25 @@ def test_a_first_load_writes_its_rows_once(spark, tmp_path, monkeypatch):
     assert wh.upsert_fact("lap_times", laps(spark, range(1, 300), "2021-03-21"), count=True).rows_stored == 299
 
 
+def test_a_load_compares_all_rows_of_a_race_in_one_window(spark, tmp_path, monkeypatch):
+    windows = []
+
+    class Recorded:
+        @staticmethod
+        def partitionBy(*columns):
+            windows.append(columns)
+            return Window.partitionBy(*columns)
+
+    monkeypatch.setattr(warehouse, "Window", Recorded)
+    old, new = laps(spark, range(1, 300), "2021-03-21"), laps(spark, [7, 7, 8], "2021-03-28").withColumn("milliseconds", F.lit(80_000))
+    wh = Warehouse(spark, str(tmp_path))
+    loaded = wh.upsert_fact("lap_times", old.union(new).union(laps(spark, [7], "2021-03-21", driver=2)), count=True)
+    assert windows == [("race_id_group", "race_id")]
+    assert (loaded.rows_loaded, loaded.rows_stored) == (302, 300)
+    changed = wh.read("lap_times").where("milliseconds = 80000").select("race_id", "driver_id").collect()
+    assert sorted(map(tuple, changed)) == [(7, 1), (8, 1)]
+
+
 def test_a_first_load_replaces_what_an_unfinished_one_left(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     (tmp_path / "processed" / "lap_times" / "_temporary").mkdir(parents=True)

@@ -288,9 +288,11 @@ class Warehouse:
             place_table(self.spark, folder, self.path(name), by)
         else:
             source = self.spark.read.parquet(folder)
-            touched = [r[0] for r in source.select(by).distinct().collect()]
-            affected = self.read_files(name).where(F.col(by).isin(touched))
-            if newer_only:
+            touched = dict(source.groupBy(by).agg(F.min("file_date")).collect())
+            affected = self.read_files(name).where(F.col(by).isin(list(touched)))
+            oldest = min((d for d in touched.values() if d is not None), default=None)
+            # Deliveries mostly come in order, and then no stored row is newer.
+            if newer_only and not affected.where(F.col("file_date") > F.lit(oldest)).isEmpty():
                 stale = source.alias("s").join(
                     affected.select(*keys, F.col("file_date").alias("_stored")), keys
                 ).where(F.col("file_date") < F.col("_stored")).select(*keys)

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import with_race_group
+from pitwall.operators.changes import upsert_all
 from pitwall.plans import processed, result_versions, warehouse
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.feeds import FEEDS
@@ -60,6 +61,21 @@ def test_a_load_compares_all_rows_of_a_race_in_one_window(spark, tmp_path, monke
     assert sorted(map(tuple, changed)) == [(7, 1), (8, 1)]
 
 
+def test_only_a_late_delivery_is_compared_with_stored_rows(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def upsert(target, source, keys):
+        compared.append("LeftAnti" in source._jdf.queryExecution().optimizedPlan().toString())
+        return upsert_all(target, source, keys)
+
+    monkeypatch.setattr(warehouse, "upsert_all", upsert)
+    wh = Warehouse(spark, str(tmp_path))
+    for delivery, milliseconds in (("2021-03-21", 90_000), ("2021-04-04", 80_000), ("2021-03-28", 70_000)):
+        wh.upsert_fact("lap_times", laps(spark, [7], delivery).withColumn("milliseconds", F.lit(milliseconds)), newer_only=True)
+    assert compared == [False, True]
+    assert [r.milliseconds for r in wh.read("lap_times").collect()] == [80_000]
+
+
 def test_a_first_load_replaces_what_an_unfinished_one_left(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     (tmp_path / "processed" / "lap_times" / "_temporary").mkdir(parents=True)
